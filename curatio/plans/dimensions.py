@@ -228,3 +228,13 @@ def number_datasets(merged: DataFrame, load_date: dt.date = LOAD_DATE) -> DataFr
     return numbered.select(
         F.col("id").cast("long").alias("id"), *DATASET_STAGED, _date(load_date).alias("date")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same result stated in SQL over the input tables (DuckDB dialect); tests compare.
+
+LOAD_TOOLS_SQL = """
+SELECT id, name AS tool_name, icon_url AS tool_icon_url, url AS tool_homepage_url,
+       description AS tool_description, tool_screenshot_url, DATE '2017-05-22' AS date
+FROM tool_sheet
+"""

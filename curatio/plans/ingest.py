@@ -152,6 +152,7 @@ class ChangeSet:
     new_terms: DataFrame
     metadata: DataFrame
     pairs: DataFrame
+    lineage: DataFrame | None = None  # id, src_ord, source_file, received_at, accession
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -192,9 +193,9 @@ def register_datasets(accepted: DataFrame, cat: Catalogued) -> tuple[DataFrame,
     return new_datasets, keys
 
 
-def number_analyses(accepted: DataFrame, cat: Catalogued) -> DataFrame:
-    """Accepted rows with ``id`` = largest analysis id + rank by ``src_ord``."""
-    return assign_ids(accepted, ["src_ord"], offset=scalar(cat.analyses, F.max("id")))
+def number_analyses(accepted: DataFrame, cat: Catalogued, order: list[str] | None = None) -> DataFrame:
+    """Accepted rows with ``id`` = largest analysis id + rank in ``order`` (``src_ord``)."""
+    return assign_ids(accepted, order or ["src_ord"], offset=scalar(cat.analyses, F.max("id")))
 
 
 def analysis_rows(numbered: DataFrame, dataset_keys: DataFrame) -> DataFrame:
@@ -235,14 +236,19 @@ def register_terms(pairs: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataF
     return new_terms, keys
 
 
-def build_change_set(uploads: DataFrame, cat: Catalogued, lower_keys: bool = True) -> ChangeSet:
-    """The whole ingest as lazy frames; numbering steps checkpoint as they go."""
+def build_change_set(
+    uploads: DataFrame, cat: Catalogued, lower_keys: bool = True, order: list[str] | None = None
+) -> ChangeSet:
+    """The whole ingest as lazy frames; numbering steps checkpoint as they go.
+
+    ``order`` ranks accepted rows for analysis ids (default: ``src_ord``).
+    """
     require_columns(uploads)
     checked = checked_rows(uploads, cat.tool_sheet)
     rejected = rejected_files(checked)
     accepted = accepted_rows(checked, rejected)
     new_datasets, dataset_keys = register_datasets(accepted, cat)
-    numbered = number_analyses(accepted, cat)
+    numbered = number_analyses(accepted, cat, order)
     analyses = analysis_rows(numbered, dataset_keys)
     pairs = metadata_rows(numbered, lower_keys)
     new_terms, term_keys = register_terms(pairs, cat.terms)
@@ -258,6 +264,9 @@ def build_change_set(uploads: DataFrame, cat: Catalogued, lower_keys: bool = Tru
         new_terms=new_terms,
         metadata=metadata,
         pairs=pairs,
+        lineage=numbered.select(
+            F.col("id").cast("long").alias("id"), "src_ord", "source_file", "received_at", "dataset_accession"
+        ),
     )
 
 
@@ -270,6 +279,8 @@ def stage_change_set(changes: ChangeSet, staged_dir: str, review: bool = True) -
         changes.table(name).write.mode("overwrite").parquet(f"{staged_dir}/{name}")
     changes.quarantine.write.mode("overwrite").parquet(f"{staged_dir}/quarantine")
     changes.rejected_files.write.mode("overwrite").parquet(f"{staged_dir}/rejected_files")
+    if changes.lineage is not None:
+        changes.lineage.write.mode("overwrite").parquet(f"{staged_dir}/lineage")
     if review:
         spark = changes.analyses.sparkSession
         for name in CHANGE_TABLES:
@@ -341,3 +352,107 @@ def load_report(uploads: DataFrame, changes: ChangeSet) -> DataFrame:
         stacked = stacked.unionByName(p)
     wide = stacked.groupBy().pivot("metric", REPORT_COLUMNS).agg(F.first("value"))
     return wide.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in REPORT_COLUMNS])
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in SQL over the input tables (DuckDB dialect); tests compare.
+
+_ACCEPTED_SQL = r"""
+WITH complete AS (
+  SELECT * FROM analysis_uploads
+  WHERE dataset_accession IS NOT NULL AND tool_name IS NOT NULL AND canned_analysis_url IS NOT NULL
+    AND metadata IS NOT NULL AND canned_analysis_title IS NOT NULL
+    AND canned_analysis_description IS NOT NULL AND canned_analysis_preview_url IS NOT NULL
+), tool_keys AS (
+  SELECT lower(name) AS k, min(id) AS fk FROM tool_sheet WHERE name IS NOT NULL GROUP BY 1
+), checked AS (
+  SELECT c.*, t.fk AS tool_fk,
+         coalesce(json_valid(c.metadata) AND json_type(c.metadata) = 'OBJECT', false) AS metadata_ok
+  FROM complete c LEFT JOIN tool_keys t ON lower(c.tool_name) = t.k
+), rejected AS (
+  SELECT source_file,
+         count(*) FILTER (WHERE tool_fk IS NULL) AS n_unknown_tools,
+         count(*) FILTER (WHERE NOT metadata_ok) AS n_bad_metadata,
+         coalesce(list_sort(list(DISTINCT tool_name) FILTER (WHERE tool_fk IS NULL)), []) AS unknown_tools
+  FROM checked GROUP BY source_file
+  HAVING count(*) FILTER (WHERE tool_fk IS NULL) > 0 OR count(*) FILTER (WHERE NOT metadata_ok) > 0
+), accepted AS (
+  SELECT * FROM checked WHERE source_file NOT IN (SELECT source_file FROM rejected)
+), numbered AS (
+  SELECT *, (SELECT coalesce(max(id), 0) FROM analysis_catalog) + row_number() OVER (ORDER BY src_ord) AS id
+  FROM accepted
+), dataset_keys AS (
+  SELECT dataset_accession AS k, min(id) AS fk FROM dataset_catalog GROUP BY 1
+), new_dataset_keys AS (
+  SELECT k, (SELECT coalesce(max(id), 0) FROM dataset_catalog) + row_number() OVER (ORDER BY k) AS fk
+  FROM (SELECT DISTINCT dataset_accession AS k FROM accepted
+        WHERE dataset_accession NOT IN (SELECT k FROM dataset_keys))
+), all_dataset_keys AS (
+  SELECT * FROM dataset_keys UNION ALL SELECT * FROM new_dataset_keys
+), entries AS (
+  SELECT n.id AS canned_analysis_fk, e.key AS raw_key, e.id AS pos,
+         CASE WHEN e.type = 'VARCHAR' THEN e.value ->> '$' WHEN e.type = 'NULL' THEN NULL
+              ELSE CAST(e.value AS VARCHAR) END AS raw_value
+  FROM numbered n, json_each(n.metadata) e
+), term_keys AS (
+  SELECT lower(term_name) AS k, min(id) AS fk FROM term_catalog GROUP BY 1
+)"""
+
+INGEST_REJECTED_FILES_SQL = _ACCEPTED_SQL + """
+SELECT source_file, n_unknown_tools, n_bad_metadata, unknown_tools FROM rejected
+"""
+
+RESOLVE_UPLOAD_KEYS_SQL = _ACCEPTED_SQL + """
+SELECT c.src_ord, c.tool_fk, d.fk AS dataset_fk
+FROM checked c LEFT JOIN dataset_keys d ON c.dataset_accession = d.k
+"""
+
+INGEST_ANALYSES_SQL = _ACCEPTED_SQL + r"""
+SELECT n.id, n.src_ord, d.fk AS dataset_fk, n.tool_fk,
+       regexp_replace(n.canned_analysis_url, '[^\x00-\x7F]', '', 'g') AS canned_analysis_url,
+       regexp_replace(n.canned_analysis_title, '[^\x00-\x7F]', '', 'g') AS canned_analysis_title,
+       regexp_replace(n.canned_analysis_description, '[^\x00-\x7F]', '', 'g') AS canned_analysis_description,
+       regexp_replace(n.canned_analysis_preview_url, '[^\x00-\x7F]', '', 'g') AS canned_analysis_preview_url
+FROM numbered n LEFT JOIN all_dataset_keys d ON n.dataset_accession = d.k
+"""
+
+PUBLISH_CHANGE_SET_SQL = """
+SELECT id, dataset_fk, tool_fk, canned_analysis_url, canned_analysis_title,
+       canned_analysis_description, canned_analysis_preview_url FROM analysis_catalog
+UNION ALL
+SELECT id, dataset_fk, tool_fk, canned_analysis_url, canned_analysis_title,
+       canned_analysis_description, canned_analysis_preview_url
+FROM (""" + INGEST_ANALYSES_SQL + ")"
+
+_NEW_TERMS_TAIL = r"""
+, names AS (
+  SELECT DISTINCT {name} AS name FROM entries
+)
+SELECT (SELECT coalesce(max(id), 0) FROM term_catalog) + row_number() OVER (ORDER BY name) AS id,
+       name AS term_name, '' AS term_description
+FROM names WHERE name NOT IN (SELECT k FROM term_keys)
+"""
+
+INGEST_NEW_TERMS_SQL = _ACCEPTED_SQL + _NEW_TERMS_TAIL.format(
+    name=r"lower(regexp_replace(raw_key, '[^\x00-\x7F]', '', 'g'))"
+)
+
+INGEST_TERMS_REFERENCE_CASE_SQL = _ACCEPTED_SQL + _NEW_TERMS_TAIL.format(
+    name=r"regexp_replace(raw_key, '[^\x00-\x7F]', '', 'g')"
+)
+
+INGEST_METADATA_SQL = _ACCEPTED_SQL + r"""
+, named AS (
+  SELECT canned_analysis_fk, lower(regexp_replace(raw_key, '[^\x00-\x7F]', '', 'g')) AS name, pos,
+         regexp_replace(raw_value, '[^\x00-\x7F]', '', 'g') AS value
+  FROM entries
+), latest AS (
+  SELECT * FROM named
+  QUALIFY row_number() OVER (PARTITION BY canned_analysis_fk, name ORDER BY pos DESC) = 1
+), new_terms AS (
+  SELECT name AS k, (SELECT coalesce(max(id), 0) FROM term_catalog) + row_number() OVER (ORDER BY name) AS fk
+  FROM (SELECT DISTINCT name FROM named) WHERE name NOT IN (SELECT k FROM term_keys)
+)
+SELECT l.canned_analysis_fk, coalesce(t.fk, nt.fk) AS term_fk, l.value
+FROM latest l LEFT JOIN term_keys t ON l.name = t.k LEFT JOIN new_terms nt ON l.name = nt.k
+"""

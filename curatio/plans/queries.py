@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curatio.plans import build as build_plan
 from curatio.plans import dimensions as dims
-from curatio.plans import ingest
+from curatio.plans import ingest, loads, reports, schedules
 from curatio.sources.catalog import Catalog
 from curatio.sources.responses import parsed_search, parsed_summary
 from curatio.sources.listing import extract_listing
@@ -289,3 +290,110 @@ def publish_change_set(spark: SparkSession, tables_dir: str, commit: bool = True
 def republish_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the same change set twice under one batch id; return the dataset table."""
     return _publish(spark, tables_dir, True, times=2).read("dataset")
+
+
+# ---------------------------------------------------------------- schedules, loads, reports
+
+
+
+def featured_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1,500 analyses in seeded order, one a day from 2017-05-02; staged as TSV."""
+    src = Inputs(spark, tables_dir)
+    path = fresh_dir(spark, "staged") + "/featured-analysis"
+    write_tsv(schedules.featured_analyses(src.analysis_catalog), path, single_file=True)
+    return scan_tsv(spark, path, schema="canned_analysis_fk long, day date")
+
+
+def featured_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1,500 titled analysed datasets in seeded order, one a day from 2017-05-01; staged."""
+    src = Inputs(spark, tables_dir)
+    path = fresh_dir(spark, "staged") + "/featured-dataset"
+    write_tsv(schedules.featured_datasets(src.analysis_catalog, src.dataset_catalog), path, single_file=True)
+    return scan_tsv(spark, path, schema="dataset_fk long, day date")
+
+
+def featured_datasets_draft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The draft dataset schedule: no title filter, from 2017-05-02."""
+    return schedules.featured_datasets_draft(Inputs(spark, tables_dir).analysis_catalog)
+
+
+def featured_tools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every used tool once per round for 50 rounds, a week each from 2017-05-01; staged."""
+    src = Inputs(spark, tables_dir)
+    path = fresh_dir(spark, "staged") + "/featured-tool"
+    write_tsv(schedules.featured_tools(src.analysis_catalog), path, single_file=True)
+    return scan_tsv(spark, path, schema="tool_fk long, start_day date, end_day date")
+
+
+def shuffle_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalog analysis with its place in the seeded permutation."""
+    return schedules.shuffle_positions(Inputs(spark, tables_dir).analysis_catalog)
+
+
+def load_featured_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the three schedules as files and append each to the table its name gives."""
+    src = Inputs(spark, tables_dir)
+    staged = fresh_dir(spark, "staged")
+    paths = loads.stage_schedules(
+        {
+            "featured-analysis": schedules.featured_analyses(src.analysis_catalog),
+            "featured-dataset": schedules.featured_datasets(src.analysis_catalog, src.dataset_catalog),
+            "featured-tool": schedules.featured_tools(src.analysis_catalog),
+        },
+        staged,
+    )
+    catalog = Catalog(spark, fresh_dir(spark, "catalog"))
+    return loads.load_featured(spark, catalog, paths, batch_id=1)
+
+
+def load_processed_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the processed-dataset register to an empty development catalog."""
+    catalog = Catalog(spark, fresh_dir(spark, "dev-catalog"))
+    return loads.load_processed_datasets(catalog, Inputs(spark, tables_dir).processed_uploads, batch_id=1)
+
+
+def load_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the development catalog's script table with the renumbered sheet."""
+    catalog = Catalog(spark, fresh_dir(spark, "dev-catalog"))
+    return loads.load_scripts(catalog, Inputs(spark, tables_dir).script_sheet)
+
+
+def upload_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upload file serialised as its JSON upload payload."""
+    return loads.upload_payloads(Inputs(spark, tables_dir).analysis_uploads)
+
+
+def tsv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The uploads written as TSV and read back."""
+    return loads.tsv_round_trip(spark, Inputs(spark, tables_dir).analysis_uploads,
+                                fresh_dir(spark, "staged") + "/uploads")
+
+
+def orphan_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog analyses whose dataset or tool key points at no row."""
+    src = Inputs(spark, tables_dir)
+    return reports.orphan_analyses(src.analysis_catalog, src.dataset_catalog, src.tool_sheet)
+
+
+def duplicate_catalog_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension names held by several rows, with the id lookups keep."""
+    src = Inputs(spark, tables_dir)
+    return reports.duplicate_catalog_names(src.tool_sheet, src.dataset_catalog, src.term_catalog)
+
+
+def daily_upload_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload files and rows per day on a gap-free calendar."""
+    return reports.daily_upload_counts(Inputs(spark, tables_dir).analysis_uploads)
+
+
+def upload_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per day, with sketched distinct accessions and tools."""
+    return reports.upload_counts_approx(Inputs(spark, tables_dir).analysis_uploads)
+
+
+def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the three dimensions into a fresh catalog, then run again to show that
+    nothing is rewritten when inputs are unchanged."""
+    catalog = Catalog(spark, fresh_dir(spark, "catalog"))
+    build_plan.build_catalog(spark, tables_dir, catalog)
+    return build_plan.build_catalog(spark, tables_dir, catalog)
