@@ -63,8 +63,10 @@ def metadata_pairs(c: Column | str, lower_keys: bool = True) -> Column:
     """``array<struct<name, value>>`` with one entry per distinct term name.
 
     When a name occurs more than once in an object (also after case folding), the
-    occurrence latest in the text wins.  Entries are sorted by name, and the
-    de-duplication runs inside the row: O(k log k) for k keys, no shuffle.
+    occurrence latest in the text wins.  Entries are sorted by name, latest first within
+    a name, and one fold keeps the first entry of each run: O(k log k) for k keys, inside
+    the row, no shuffle.  The fold reads only its accumulator, so the parse and sort run
+    once per row however many keys the object has.
     """
     entries = F.map_entries(parse_object(c))
     keyed = F.transform(
@@ -75,9 +77,12 @@ def metadata_pairs(c: Column | str, lower_keys: bool = True) -> Column:
             strip_non_ascii(e["value"]).alias("value"),
         ),
     )
-    ordered = F.array_sort(keyed)
-    latest = F.filter(
-        ordered,
-        lambda e, i: (i == 0) | (F.element_at(ordered, i)["name"] != e["name"]),
+    pair = "array<struct<name:string,value:string>>"
+    return F.aggregate(
+        F.array_sort(keyed),
+        F.array().cast(pair),
+        lambda acc, e: F.when(
+            F.coalesce(F.try_element_at(acc, F.lit(-1))["name"] != e["name"], F.lit(True)),
+            F.concat(acc, F.array(F.struct(e["name"].alias("name"), e["value"].alias("value")))),
+        ).otherwise(acc),
     )
-    return F.transform(latest, lambda e: F.struct(e["name"].alias("name"), e["value"].alias("value")))

@@ -36,6 +36,7 @@ from curatio.plans.dimensions import annotate_geo
 from curatio.sources.catalog import Catalog
 from curatio.sources.tables import UPLOAD_COLUMNS
 from curatio.sources.tsv import write_tsv
+from curatio.workspace import materialize
 
 ANALYSIS_TEXT = [
     "canned_analysis_url",
@@ -200,7 +201,7 @@ def number_analyses(accepted: DataFrame, cat: Catalogued, order: list[str] | Non
 
 def analysis_rows(numbered: DataFrame, dataset_keys: DataFrame) -> DataFrame:
     """New canned-analysis rows; text columns lose their non-ASCII characters."""
-    resolved = numbered.join(dataset_keys, "dataset_accession", "left")
+    resolved = numbered.join(sized_broadcast(dataset_keys), "dataset_accession", "left")
     return resolved.select(
         F.col("id").cast("long").alias("id"),
         F.col("src_ord").cast("long").alias("src_ord"),
@@ -244,7 +245,8 @@ def build_change_set(
     ``order`` ranks accepted rows for analysis ids (default: ``src_ord``).
     """
     require_columns(uploads)
-    checked = checked_rows(uploads, cat.tool_sheet)
+    # Every later step reads the checked rows; parse the metadata and resolve tools once.
+    checked = materialize(checked_rows(uploads, cat.tool_sheet), "ingest-checked")
     rejected = rejected_files(checked)
     accepted = accepted_rows(checked, rejected)
     new_datasets, dataset_keys = register_datasets(accepted, cat)
