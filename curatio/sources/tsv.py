@@ -1,9 +1,10 @@
 """Headed tab-separated files, the staging and review format of the catalog jobs.
 
 Values are quoted when they hold a tab, quote or line break, quotes are doubled, and
-nothing is trimmed, so any text survives a round trip.  On reading, an empty cell and
-the usual "not available" spellings become null, as spreadsheet-style readers do; '-'
-stays text.
+nothing is trimmed, so any text survives a round trip.  A null is written as an empty
+cell and '' as a quoted empty cell ``""``.  On reading, an empty cell and the usual
+"not available" spellings become null, as spreadsheet-style readers do; '-' stays text.
+An exact read (no NA spellings) keeps the two apart: empty cell null, ``""`` as ''.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+EXACT_NULL = "\u0000"
+"""Reader null marker for exact reads: a cell holding only NUL, which staged text never has."""
+
 NA_VALUES = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>"]
 """Cell texts read as null."""
 
@@ -64,8 +68,12 @@ def scan_tsv(
 
     Without a schema every column is a string.  ``with_file`` adds ``source_path``.
     Files are read whole (``multiLine``) so that quoted line breaks stay inside values.
+    With ``na_values=None`` the read is exact: an empty cell is null and ``""`` is ''.
     """
     reader = spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST")
+    if na_values is None:
+        # By default the reader also turns a quoted empty cell into null.
+        reader = reader.option("nullValue", EXACT_NULL)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
