@@ -133,7 +133,7 @@ def test_listing_rows_from_built_pages(spark):
     got = sorted(tuple(r) for r in extract_listing(pages).collect())
     assert got == [
         (10, 1, "Alpha", "./img/a.png", " first\nrepo "),
-        (10, 5, " Gene Expression Omnibus", "https://x.example.org/d.png", "a & b"),
+        (10, 5, " Gene\u00a0Expression Omnibus", "https://x.example.org/d.png", "a & b"),
     ]
 
 
