@@ -17,6 +17,7 @@ rather than duplicates.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -249,11 +250,18 @@ def build_change_set(
     checked = materialize(checked_rows(uploads, cat.tool_sheet), "ingest-checked")
     rejected = rejected_files(checked)
     accepted = accepted_rows(checked, rejected)
-    new_datasets, dataset_keys = register_datasets(accepted, cat)
-    numbered = number_analyses(accepted, cat, order)
+    # Datasets, analysis ids and terms are registered independently; their Spark jobs
+    # run side by side.  Term names need only the accepted rows, not the new ids.
+    names_only = metadata_rows(accepted.withColumn("id", F.col("src_ord")), lower_keys)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        datasets_job = pool.submit(register_datasets, accepted, cat)
+        numbering_job = pool.submit(number_analyses, accepted, cat, order)
+        terms_job = pool.submit(register_terms, names_only, cat.terms)
+        new_datasets, dataset_keys = datasets_job.result()
+        numbered = numbering_job.result()
+        new_terms, term_keys = terms_job.result()
     analyses = analysis_rows(numbered, dataset_keys)
     pairs = metadata_rows(numbered, lower_keys)
-    new_terms, term_keys = register_terms(pairs, cat.terms)
     metadata = pairs.join(sized_broadcast(term_keys), "name", "left").select(
         "canned_analysis_fk", F.col("term_fk").cast("long").alias("term_fk"), "value"
     )
@@ -275,18 +283,30 @@ def build_change_set(
 # ---------------------------------------------------------------- staging and publishing
 
 
+def run_together(jobs: list) -> None:
+    """Run independent Spark actions from driver threads, so their jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()
+
+
 def stage_change_set(changes: ChangeSet, staged_dir: str, review: bool = True) -> None:
     """Write the four change tables (Parquet), the quarantine, and TSV review copies."""
-    for name in CHANGE_TABLES:
-        changes.table(name).write.mode("overwrite").parquet(f"{staged_dir}/{name}")
-    changes.quarantine.write.mode("overwrite").parquet(f"{staged_dir}/quarantine")
-    changes.rejected_files.write.mode("overwrite").parquet(f"{staged_dir}/rejected_files")
+    outputs = {name: changes.table(name) for name in CHANGE_TABLES}
+    outputs["quarantine"] = changes.quarantine
+    outputs["rejected_files"] = changes.rejected_files
     if changes.lineage is not None:
-        changes.lineage.write.mode("overwrite").parquet(f"{staged_dir}/lineage")
+        outputs["lineage"] = changes.lineage
+    run_together([
+        (lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{staged_dir}/{name}"))
+        for name, df in outputs.items()
+    ])
     if review:
         spark = changes.analyses.sparkSession
-        for name in CHANGE_TABLES:
-            write_tsv(spark.read.parquet(f"{staged_dir}/{name}"), f"{staged_dir}/review/{name}")
+        run_together([
+            (lambda name=name: write_tsv(spark.read.parquet(f"{staged_dir}/{name}"), f"{staged_dir}/review/{name}"))
+            for name in CHANGE_TABLES
+        ])
 
 
 def read_staged(spark: SparkSession, staged_dir: str, name: str) -> DataFrame:
