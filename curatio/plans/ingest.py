@@ -325,8 +325,10 @@ def publish_change_set(
     if not commit:
         return False
     staged = {name: read_staged(spark, staged_dir, name) for name in CHANGE_TABLES}
-    catalog.append(staged["new_datasets"], "dataset", batch_id)
-    catalog.append(staged["new_terms"], "term", batch_id)
+    run_together([
+        lambda: catalog.append(staged["new_datasets"], "dataset", batch_id),
+        lambda: catalog.append(staged["new_terms"], "term", batch_id),
+    ])
     catalog.append(staged["analyses"].drop("src_ord"), "canned_analysis", batch_id)
     catalog.append(staged["metadata"], "canned_analysis_metadata", batch_id)
     return True

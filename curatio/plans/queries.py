@@ -247,13 +247,16 @@ def ingest_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seed_catalog(spark: SparkSession, src: Inputs) -> Catalog:
     """A fresh catalog holding the existing dimension and fact tables as batch 0."""
     catalog = Catalog(spark, fresh_dir(spark, "catalog"))
-    catalog.reload(dims.conform_tools(src.tool_sheet), "tool")
-    catalog.reload(dims.repositories_from_pages(src.repository_pages), "repository")
-    catalog.reload(src.dataset_catalog, "dataset")
-    catalog.reload(src.term_catalog, "term")
-    catalog.reload(src.analysis_catalog, "canned_analysis")
     empty = spark.createDataFrame([], "canned_analysis_fk long, term_fk long, value string")
-    catalog.reload(empty, "canned_analysis_metadata")
+    tables = {
+        "tool": dims.conform_tools(src.tool_sheet),
+        "repository": dims.repositories_from_pages(src.repository_pages),
+        "dataset": src.dataset_catalog,
+        "term": src.term_catalog,
+        "canned_analysis": src.analysis_catalog,
+        "canned_analysis_metadata": empty,
+    }
+    ingest.run_together([(lambda df=df, name=name: catalog.reload(df, name)) for name, df in tables.items()])
     return catalog
 
 
