@@ -101,7 +101,13 @@ def _resolve_responses(accessions: DataFrame, geo_search: DataFrame, geo_summary
     """
     search = latest_per_key(geo_search.select("dataset_accession", "response_id", "fetched_at", "xml"),
                             "dataset_accession")
-    search = search.select("dataset_accession", parse_search("xml")["first_id"].alias("geo_id"))
+    parsed = parse_search("xml")
+    search = search.select(
+        "dataset_accession",
+        parsed["first_id"].alias("geo_id"),
+        parsed["parsed"].alias("search_parsed"),
+        F.lit(True).alias("has_search"),
+    )
     summary = latest_per_key(geo_summary.select("geo_id", "response_id", "fetched_at", "xml"), "geo_id")
     return (
         accessions.join(search, "dataset_accession", "left")
@@ -133,6 +139,44 @@ def annotate_geo(accessions: DataFrame, geo_search: DataFrame, geo_summary: Data
     )
 
 
+ANNOTATION_STEPS = [
+    "no_search_response",
+    "malformed_search",
+    "no_search_id",
+    "no_summary_response",
+    "malformed_summary",
+    "no_docsum",
+    "empty_item",
+]
+"""Why a GEO lookup failed, in the order the steps run; the first failing step is reported."""
+
+
+def annotation_failures(accessions: DataFrame, geo_search: DataFrame, geo_summary: DataFrame) -> DataFrame:
+    """``(dataset_accession, geo_id, failed_step)`` for each GEO accession whose lookup fails.
+
+    These are the accessions :func:`annotate_geo` stores with blank title, description and
+    landing URL; the report says which stored response to re-fetch or repair.  geo_id is
+    the search id when one was found.
+    """
+    resolved = _resolve_responses(accessions.select("dataset_accession").distinct(), geo_search, geo_summary)
+    fields = summary_fields(F.col("doc"), {"title": "title"}, ["title", "summary"])
+    first_doc = F.try_element_at(F.col("doc")["DocSum"], F.lit(1))
+    step = (
+        F.when(F.col("has_search").isNull(), F.lit("no_search_response"))
+        .when(~F.col("search_parsed"), F.lit("malformed_search"))
+        .when(F.col("geo_id").isNull(), F.lit("no_search_id"))
+        .when(F.col("summary_xml").isNull(), F.lit("no_summary_response"))
+        .when(F.col("doc")["_malformed"].isNotNull(), F.lit("malformed_summary"))
+        .when(first_doc.isNull(), F.lit("no_docsum"))
+        .when(fields["any_empty"], F.lit("empty_item"))
+    )
+    return (
+        resolved.where(is_geo("dataset_accession"))
+        .select("dataset_accession", "geo_id", step.alias("failed_step"))
+        .where(F.col("failed_step").isNotNull())
+    )
+
+
 def annotate_full(accessions: DataFrame, geo_search: DataFrame, geo_summary: DataFrame) -> DataFrame:
     """Raw annotation of every accession, whatever its prefix: no cleaning, no fallback.
 

@@ -60,6 +60,14 @@ def annotate_accessions_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.annotate_full(src.dataset_catalog, src.geo_search, src.geo_summary)
 
 
+def annotation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GEO accessions of the uploads whose stored responses give no annotation, with the
+    step that failed."""
+    src = Inputs(spark, tables_dir)
+    return dims.annotation_failures(src.analysis_uploads.where(F.col("dataset_accession").isNotNull()),
+                                    src.geo_search, src.geo_summary)
+
+
 def _stage_geo(spark: SparkSession, src: Inputs, staged: str) -> str:
     path = f"{staged}/geo-datasets"
     write_tsv(dims.geo_dataset_rows(src.analysis_uploads, src.geo_search, src.geo_summary), path)

@@ -41,32 +41,61 @@ def _clean(text: str | None) -> str | None:
     return "".join(ch for ch in text if ord(ch) < 128).replace('"', "'")
 
 
+def _geo_lookup(acc: str, search: dict, summary: dict) -> tuple[str | None, str | None, dict]:
+    """(failed step or None, search id, {item name: text}) of one GEO accession."""
+    if acc not in search:
+        return "no_search_response", None, {}
+    doc = _xml(search[acc]["xml"])
+    if doc is None:
+        return "malformed_search", None, {}
+    id_list = doc.find("IdList")
+    ids = [] if id_list is None else id_list.findall("Id")
+    if not ids:
+        return "no_search_id", None, {}
+    geo_id = ids[0].text or ""
+    if geo_id not in summary:
+        return "no_summary_response", geo_id, {}
+    sdoc = _xml(summary[geo_id]["xml"])
+    if sdoc is None:
+        return "malformed_summary", geo_id, {}
+    first = sdoc.find("DocSum")
+    if first is None:
+        return "no_docsum", geo_id, {}
+    wanted = [it for it in first.findall("Item") if it.get("Name") in ("title", "summary")]
+    if any(not it.text for it in wanted):
+        return "empty_item", geo_id, {}
+    return None, geo_id, {it.get("Name"): it.text for it in wanted}
+
+
+def _upload_accessions(tables: str) -> set[str]:
+    return {r["dataset_accession"] for r in rows(tables, "analysis_uploads")} - {None}
+
+
 def geo_annotation(tables: str) -> dict[str, tuple]:
     """accession -> (title, description, landing_url) for every distinct upload accession."""
     search = _latest(rows(tables, "geo_search"), "dataset_accession")
     summary = _latest(rows(tables, "geo_summary"), "geo_id")
     out = {}
-    for acc in {r["dataset_accession"] for r in rows(tables, "analysis_uploads")} - {None}:
+    for acc in _upload_accessions(tables):
         out[acc] = ("", "", "")
-        if acc[:3] not in ("GSE", "GDS") or acc not in search:
-            continue
-        doc = _xml(search[acc]["xml"])
-        id_list = None if doc is None else doc.find("IdList")
-        ids = [] if id_list is None else id_list.findall("Id")
-        if not ids:
-            continue
-        geo_id = ids[0].text or ""
-        if geo_id not in summary:
-            continue
-        sdoc = _xml(summary[geo_id]["xml"])
-        first = None if sdoc is None else sdoc.find("DocSum")
-        if first is None:
-            continue
-        wanted = [it for it in first.findall("Item") if it.get("Name") in ("title", "summary")]
-        if any(not it.text for it in wanted):
+        if acc[:3] not in ("GSE", "GDS"):
             continue
-        values = {it.get("Name"): it.text for it in wanted}
-        out[acc] = (_clean(values.get("title")), _clean(values.get("summary")), GEO_URL + acc)
+        failed, _, values = _geo_lookup(acc, search, summary)
+        if failed is None:
+            out[acc] = (_clean(values.get("title")), _clean(values.get("summary")), GEO_URL + acc)
+    return out
+
+
+def geo_failures(tables: str) -> list[tuple]:
+    """(accession, search id, failed step) for each GEO upload accession whose lookup fails."""
+    search = _latest(rows(tables, "geo_search"), "dataset_accession")
+    summary = _latest(rows(tables, "geo_summary"), "geo_id")
+    out = []
+    for acc in _upload_accessions(tables):
+        if acc[:3] in ("GSE", "GDS"):
+            failed, geo_id, _ = _geo_lookup(acc, search, summary)
+            if failed is not None:
+                out.append((acc, geo_id, failed))
     return out
 
 

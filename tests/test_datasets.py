@@ -10,6 +10,7 @@ import pytest
 
 from curatio.plans import queries
 from tests import brute
+from tests.compare import assert_same_rows
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -27,6 +28,14 @@ def test_geo_annotation(spark, data_root, folder):
         assert r["repository_fk"] == 20
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_annotation_failures(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    want = brute.geo_failures(tables)
+    assert want, "the stored responses include failing lookups"
+    assert_same_rows(queries.annotation_failures(spark, tables), want)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_api_import(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
