@@ -119,7 +119,8 @@ def rejected_files(checked: DataFrame) -> DataFrame:
 
 def quarantined_rows(checked: DataFrame, rejected: DataFrame) -> DataFrame:
     """Complete rows of rejected files, each with its own reasons."""
-    return checked.join(rejected.select("source_file"), "source_file", "left_semi").select(
+    files = sized_broadcast(rejected.select("source_file"))
+    return checked.join(files, "source_file", "left_semi").select(
         *[c for c in checked.columns if c not in ("tool_fk", "metadata_ok")],
         F.col("tool_fk").isNull().alias("unknown_tool"),
         (~F.col("metadata_ok")).alias("bad_metadata"),
@@ -127,8 +128,13 @@ def quarantined_rows(checked: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def accepted_rows(checked: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Complete rows of files that were not rejected."""
-    return checked.join(rejected.select("source_file"), "source_file", "left_anti").drop("metadata_ok")
+    """Complete rows of files that were not rejected.
+
+    The rejected-file list is one row per file, so it is broadcast after a size check: a
+    shuffle on ``source_file`` would put all rows of one large file into one task.
+    """
+    files = sized_broadcast(rejected.select("source_file"))
+    return checked.join(files, "source_file", "left_anti").drop("metadata_ok")
 
 
 @dataclass
