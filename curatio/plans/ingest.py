@@ -244,17 +244,40 @@ def register_terms(pairs: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataF
     return new_terms, keys
 
 
+def require_valid_files(rejected: DataFrame, max_names: int = 20) -> None:
+    """Raise when any file is rejected, naming up to ``max_names`` unknown tools and files.
+
+    Tools are never created by an ingest; a strict load stops here, before anything is
+    staged.  Only a bounded sample of names reaches the driver.
+    """
+    if rejected.isEmpty():
+        return
+    tools = (
+        rejected.select(F.explode("unknown_tools").alias("tool")).distinct()
+        .orderBy("tool").limit(max_names).collect()
+    )
+    files = rejected.select("source_file").orderBy("source_file").limit(max_names).collect()
+    raise IngestValidationError(
+        "upload files rejected: " + ", ".join(r["source_file"] for r in files)
+        + "; unknown tools: " + (", ".join(r["tool"] for r in tools) or "none")
+    )
+
+
 def build_change_set(
-    uploads: DataFrame, cat: Catalogued, lower_keys: bool = True, order: list[str] | None = None
+    uploads: DataFrame, cat: Catalogued, lower_keys: bool = True, order: list[str] | None = None,
+    strict: bool = False,
 ) -> ChangeSet:
     """The whole ingest as lazy frames; numbering steps checkpoint as they go.
 
-    ``order`` ranks accepted rows for analysis ids (default: ``src_ord``).
+    ``order`` ranks accepted rows for analysis ids (default: ``src_ord``).  With
+    ``strict`` any rejected file fails the whole batch instead of being quarantined.
     """
     require_columns(uploads)
     # Every later step reads the checked rows; parse the metadata and resolve tools once.
     checked = materialize(checked_rows(uploads, cat.tool_sheet), "ingest-checked")
     rejected = rejected_files(checked)
+    if strict:
+        require_valid_files(rejected)
     accepted = accepted_rows(checked, rejected)
     # Datasets, analysis ids and terms are registered independently; their Spark jobs
     # run side by side.  Term names need only the accepted rows, not the new ids.
