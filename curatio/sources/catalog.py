@@ -75,3 +75,55 @@ class Catalog:
         """Add ``df`` as batch ``batch_id``; writing the same batch again replaces it."""
         schema = CATALOG.get(name)
         self._write(conform(df, schema) if schema is not None else df, name, batch_id, True)
+
+
+class JdbcCatalog:
+    """The same catalog interface over a SQL database reached through Spark's JDBC source.
+
+    A reload truncates and refills a table, keeping its definition; an append inserts in
+    batches of ``batch_rows`` from every task.  Appends are not replay-safe: a database
+    table has no batch partitions to overwrite, so publish a batch once, after staging.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None,
+                 batch_rows: int = 5000):
+        self.spark = spark
+        self.url = url
+        self.properties = dict(properties or {})
+        self.batch_rows = batch_rows
+
+    def exists(self, name: str) -> bool:
+        try:
+            self.read(name).schema
+        except Exception:
+            return False
+        return True
+
+    def read(self, name: str, keep_batch: bool = False, without_batch: int | None = None) -> DataFrame:
+        df = self.spark.read.jdbc(self.url, name, properties=self.properties)
+        if without_batch is not None:
+            df = df.where(F.col(BATCH) != F.lit(without_batch))
+        return df if keep_batch else df.drop(BATCH)
+
+    def _write(self, df: DataFrame, name: str, batch_id: int, mode: str, truncate: bool) -> None:
+        (
+            df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode(mode)
+            .option("truncate", "true" if truncate else "false")
+            .option("batchsize", str(self.batch_rows))
+            .jdbc(self.url, name, properties=self.properties)
+        )
+
+    def reload(self, df: DataFrame, name: str) -> None:
+        """Replace all rows, keeping the table's declared schema and definition."""
+        schema = CATALOG.get(name)
+        self._write(conform(df, schema) if schema is not None else df, name, INITIAL_BATCH, "overwrite", True)
+
+    def replace(self, df: DataFrame, name: str) -> None:
+        """Replace rows and the table definition with ``df``'s own."""
+        self._write(df, name, INITIAL_BATCH, "overwrite", False)
+
+    def append(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Insert ``df`` as batch ``batch_id``."""
+        schema = CATALOG.get(name)
+        self._write(conform(df, schema) if schema is not None else df, name, batch_id, "append", False)
