@@ -509,3 +509,18 @@ INGEST_METADATA_SQL = _ACCEPTED_SQL + r"""
 SELECT l.canned_analysis_fk, coalesce(t.fk, nt.fk) AS term_fk, l.value
 FROM latest l LEFT JOIN term_keys t ON l.name = t.k LEFT JOIN new_terms nt ON l.name = nt.k
 """
+
+INGEST_LOAD_REPORT_SQL = _ACCEPTED_SQL + f"""
+SELECT
+  (SELECT count(*) FROM analysis_uploads) AS n_input_rows,
+  (SELECT count(*) FROM analysis_uploads) - (SELECT count(*) FROM complete) AS n_incomplete_rows,
+  (SELECT count(*) FROM rejected) AS n_rejected_files,
+  (SELECT count(*) FROM checked WHERE source_file IN (SELECT source_file FROM rejected)) AS n_rejected_rows,
+  (SELECT count(*) FROM accepted) AS n_analyses,
+  (SELECT count(DISTINCT tool_fk) FROM accepted) AS n_tools,
+  (SELECT count(DISTINCT dataset_accession) FROM accepted) AS n_datasets,
+  (SELECT count(*) FROM new_dataset_keys) AS n_new_datasets,
+  (SELECT count(DISTINCT lower(regexp_replace(raw_key, '[^\\x00-\\x7F]', '', 'g'))) FROM entries) AS n_terms,
+  (SELECT count(*) FROM ({INGEST_NEW_TERMS_SQL})) AS n_new_terms,
+  (SELECT count(*) FROM ({INGEST_METADATA_SQL})) AS n_metadata_rows
+"""

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from curatio.functions.text import stem_from_path
 from curatio.operators.numbering import assign_ids
+from curatio.plans.schedules import FEATURED_ANALYSES_SQL, FEATURED_DATASETS_SQL, FEATURED_TOOLS_SQL
 from curatio.sources.catalog import Catalog
 from curatio.sources.tables import UPLOAD_COLUMNS
 from curatio.sources.tsv import scan_tsv, write_tsv
@@ -163,3 +164,10 @@ TSV_ROUND_TRIP_SQL = (
     + ", ".join(f"CASE WHEN {c} IN {_NA} THEN NULL ELSE {c} END AS {c}" for c in UPLOAD_COLUMNS)
     + " FROM analysis_uploads"
 )
+
+LOAD_FEATURED_TABLES_SQL = (
+    "SELECT 'featured_analysis' AS table_name, canned_analysis_fk AS fk, day AS start_day, "
+    "CAST(NULL AS DATE) AS end_day FROM (" + FEATURED_ANALYSES_SQL + ") "
+    "UNION ALL SELECT 'featured_dataset', dataset_fk, day, CAST(NULL AS DATE) FROM (" + FEATURED_DATASETS_SQL + ") "
+    "UNION ALL SELECT 'featured_tool', tool_fk, start_day, end_day FROM (" + FEATURED_TOOLS_SQL + ")"
+)

@@ -17,6 +17,8 @@ CASES = [
     ("ingest_new_terms", queries.ingest_new_terms, ingest.INGEST_NEW_TERMS_SQL),
     ("ingest_terms_reference_case", queries.ingest_terms_reference_case, ingest.INGEST_TERMS_REFERENCE_CASE_SQL),
     ("ingest_metadata", queries.ingest_metadata, ingest.INGEST_METADATA_SQL),
+    ("ingest_load_report", queries.ingest_load_report, ingest.INGEST_LOAD_REPORT_SQL),
+    ("load_featured_tables", queries.load_featured_tables, loads.LOAD_FEATURED_TABLES_SQL),
     ("publish_change_set", queries.publish_change_set, ingest.PUBLISH_CHANGE_SET_SQL),
     ("load_scripts", queries.load_scripts, loads.LOAD_SCRIPTS_SQL),
     ("load_processed_datasets", queries.load_processed_datasets, loads.LOAD_PROCESSED_DATASETS_SQL),
