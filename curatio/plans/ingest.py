@@ -490,7 +490,7 @@ INGEST_NEW_TERMS_SQL = _ACCEPTED_SQL + _NEW_TERMS_TAIL.format(
     name=r"lower(regexp_replace(raw_key, '[^\x00-\x7F]', '', 'g'))"
 )
 
-INGEST_TERMS_REFERENCE_CASE_SQL = _ACCEPTED_SQL + _NEW_TERMS_TAIL.format(
+INGEST_TERMS_KEEP_CASE_SQL = _ACCEPTED_SQL + _NEW_TERMS_TAIL.format(
     name=r"regexp_replace(raw_key, '[^\x00-\x7F]', '', 'g')"
 )
 

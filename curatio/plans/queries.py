@@ -217,7 +217,7 @@ def ingest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_staged(spark, _staged_ingest(spark, tables_dir), "metadata")
 
 
-def ingest_terms_reference_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_terms_keep_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New terms under case-keeping matching: capitalised keys never match stored names."""
     src = Inputs(spark, tables_dir)
     cat = _catalogued(src)

@@ -15,7 +15,7 @@ CASES = [
     ("resolve_upload_keys", queries.resolve_upload_keys, ingest.RESOLVE_UPLOAD_KEYS_SQL),
     ("ingest_analyses", queries.ingest_analyses, ingest.INGEST_ANALYSES_SQL),
     ("ingest_new_terms", queries.ingest_new_terms, ingest.INGEST_NEW_TERMS_SQL),
-    ("ingest_terms_reference_case", queries.ingest_terms_reference_case, ingest.INGEST_TERMS_REFERENCE_CASE_SQL),
+    ("ingest_terms_keep_case", queries.ingest_terms_keep_case, ingest.INGEST_TERMS_KEEP_CASE_SQL),
     ("ingest_metadata", queries.ingest_metadata, ingest.INGEST_METADATA_SQL),
     ("ingest_load_report", queries.ingest_load_report, ingest.INGEST_LOAD_REPORT_SQL),
     ("load_featured_tables", queries.load_featured_tables, loads.LOAD_FEATURED_TABLES_SQL),
