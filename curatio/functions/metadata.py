@@ -42,14 +42,16 @@ def parse_object(c: Column | str) -> Column:
 def is_json_object(c: Column | str) -> Column:
     """True when the whole text is exactly one strict JSON object.
 
-    The parser stops at the end of the first value, so trailing text is detected by
-    parsing the text twice more, once wrapped in an array and once as a member of an
-    object.  Trailing text that survives one wrapper always breaks the other.
+    The parser stops at the end of the first value, so the text is parsed inside two
+    wrappers: as the only element of an array of objects (fails for a non-object and for
+    most trailing text) and as a member of an object (fails for trailing text that
+    closes the array).  Trailing text that survives one wrapper always breaks the other.
     """
     text = _col(c)
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v:string>", STRICT_JSON)
-    ok = parse_object(text).isNotNull() & (F.size(as_array) == 1) & as_member["v"].isNotNull()
+    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v:map<string,string>>",
+                            STRICT_JSON)
+    ok = (F.size(as_array) == 1) & as_member["v"].isNotNull()
     return F.coalesce(ok, F.lit(False))
 
 

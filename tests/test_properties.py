@@ -129,3 +129,27 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "canned_analysis_description" not in plan
     plan = _plan(queries.featured_datasets_draft(spark, tables).select(F.col("dataset_fk")))
     assert "TakeOrderedAndProject" in plan
+
+
+_FRAGMENTS = ['{', '}', '[', ']', '"a"', '"B"', ':', ',', '1', '-0.5', '01', 'true', 'null', ' ', "'x'",
+              'NaN', '"\\q"', '"\\u00e9"', '{"k":1}', 'x']
+
+
+def _python_is_object(text: str) -> bool:
+    def reject(_):
+        raise ValueError("not strict JSON")
+    try:
+        return isinstance(json.loads(text, parse_constant=reject), dict)
+    except ValueError:
+        return False
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.lists(st.sampled_from(_FRAGMENTS), min_size=1, max_size=9).map("".join),
+                      min_size=1, max_size=40))
+def test_json_object_check_matches_strict_parser(spark, texts):
+    from curatio.functions.metadata import is_json_object
+
+    df = spark.createDataFrame(list(enumerate(texts)), "i long, t string")
+    got = {r["i"]: r["ok"] for r in df.select("i", is_json_object("t").alias("ok")).collect()}
+    assert got == {i: _python_is_object(t) for i, t in enumerate(texts)}
