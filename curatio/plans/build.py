@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.plans import dimensions as dims
+from curatio.plans.ingest import run_together
 from curatio.sources.catalog import Catalog
 from curatio.sources.tables import read_table
 from curatio.sources.tsv import scan_tsv, write_tsv
@@ -55,8 +56,8 @@ def _build_datasets(read: Callable[[str], DataFrame], scratch: str) -> DataFrame
     spark = read("api_pages").sparkSession
     geo = dims.geo_dataset_rows(read("analysis_uploads"), read("geo_search"), read("geo_summary"))
     api = dims.api_dataset_rows(read("api_pages"))
-    write_tsv(geo, f"{scratch}/geo-datasets")
-    write_tsv(api, f"{scratch}/api-datasets")
+    run_together([lambda: write_tsv(geo, f"{scratch}/geo-datasets"),
+                  lambda: write_tsv(api, f"{scratch}/api-datasets")])
     geo_back = scan_tsv(spark, f"{scratch}/geo-datasets", schema=geo.schema, na_values=[""])
     api_back = scan_tsv(spark, f"{scratch}/api-datasets", schema=api.schema, na_values=[""])
     return dims.number_datasets(dims.merge_dataset_rows(geo_back, api_back))

@@ -104,8 +104,10 @@ def _merged(spark: SparkSession, src: Inputs) -> DataFrame:
     """Stage both sources, read them back as staged files (blank cells become null),
     merge, and stage the merged rows."""
     staged = fresh_dir(spark, "staged")
-    geo = scan_tsv(spark, _stage_geo(spark, src, staged), schema=_GEO_READ, na_values=[""])
-    api = scan_tsv(spark, _stage_api(spark, src, staged), schema=_API_READ, na_values=[""])
+    # The two sources are independent; stage them side by side.
+    ingest.run_together([lambda: _stage_geo(spark, src, staged), lambda: _stage_api(spark, src, staged)])
+    geo = scan_tsv(spark, f"{staged}/geo-datasets", schema=_GEO_READ, na_values=[""])
+    api = scan_tsv(spark, f"{staged}/api-datasets", schema=_API_READ, na_values=[""])
     merged = dims.merge_dataset_rows(geo, api)
     out = f"{staged}/merged-datasets"
     merged.select(*dims.DATASET_STAGED, "merge_order.*").write.mode("overwrite").parquet(out + ".parquet")
