@@ -74,10 +74,11 @@ def featured_datasets(
 ) -> DataFrame:
     """n analysed datasets that have a title ('' counts), one a day from ``start``.
 
-    Keys pointing at no dataset are left out.  The semi join keeps each key once.
+    Keys pointing at no dataset are left out.  Keys are made distinct (map-side) before
+    the semi join, so a dataset with a large share of all analyses adds no skew.
     """
     titled = datasets.where(F.col("dataset_title").isNotNull()).select(F.col("id").alias("dataset_fk"))
-    used = analyses.select("dataset_fk").join(titled, "dataset_fk", "left_semi")
+    used = analyses.select("dataset_fk").distinct().join(titled, "dataset_fk", "left_semi")
     return daily(sample_n(used, "dataset_fk", n, seed), "dataset_fk", "dataset_fk", start, n, strict)
 
 
