@@ -380,25 +380,34 @@ REPORT_COLUMNS = [
 ]
 
 
-def load_report(uploads: DataFrame, changes: ChangeSet) -> DataFrame:
-    """One row of counts for an ingest.  Each count is its own small aggregate; the
-    results are stacked and pivoted into a single row inside the JVM."""
+def load_report(uploads: DataFrame, staged: dict[str, DataFrame]) -> DataFrame:
+    """One row of counts for an ingest, from its staged change set.
+
+    ``staged`` holds the staged tables by name (analyses, lineage, new_datasets,
+    new_terms, metadata, quarantine, rejected_files); only the input and incomplete
+    counts read the uploads, and only their seven upload columns.  Each count is its own
+    small aggregate; the results are stacked and pivoted into one row inside the JVM.
+    """
     def metric(name: str, df: DataFrame, expr: F.Column) -> DataFrame:
         return df.agg(expr.cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
 
     n = F.count(F.lit(1))
+    incomplete = F.greatest(*[F.col(c).isNull() for c in UPLOAD_COLUMNS])
     parts = [
-        metric("n_input_rows", uploads, n),
-        metric("n_incomplete_rows", uploads.where(F.greatest(*[F.col(c).isNull() for c in UPLOAD_COLUMNS])), n),
-        metric("n_rejected_files", changes.rejected_files, n),
-        metric("n_rejected_rows", changes.quarantine, n),
-        metric("n_analyses", changes.accepted, n),
-        metric("n_tools", changes.accepted, F.count_distinct("tool_fk")),
-        metric("n_datasets", changes.accepted, F.count_distinct("dataset_accession")),
-        metric("n_new_datasets", changes.new_datasets, n),
-        metric("n_terms", changes.pairs, F.count_distinct("name")),
-        metric("n_new_terms", changes.new_terms, n),
-        metric("n_metadata_rows", changes.metadata, n),
+        uploads.agg(
+            n.cast("long").alias("n_input_rows"), F.count_if(incomplete).cast("long").alias("n_incomplete_rows")
+        ).select(F.expr("stack(2, 'n_input_rows', n_input_rows, 'n_incomplete_rows', n_incomplete_rows)")
+                 .alias("metric", "value")),
+        metric("n_rejected_files", staged["rejected_files"], n),
+        metric("n_rejected_rows", staged["quarantine"], n),
+        metric("n_analyses", staged["analyses"], n),
+        metric("n_tools", staged["analyses"], F.count_distinct("tool_fk")),
+        metric("n_datasets", staged["lineage"], F.count_distinct("dataset_accession")),
+        metric("n_new_datasets", staged["new_datasets"], n),
+        # Each distinct term name maps to exactly one term id.
+        metric("n_terms", staged["metadata"], F.count_distinct("term_fk")),
+        metric("n_new_terms", staged["new_terms"], n),
+        metric("n_metadata_rows", staged["metadata"], n),
     ]
     stacked = parts[0]
     for p in parts[1:]:

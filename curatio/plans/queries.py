@@ -234,24 +234,11 @@ def ingest_terms_keep_case(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of one ingest, as one row."""
+    """Counts of one ingest, as one row, read from its staged change set."""
     src = Inputs(spark, tables_dir)
     staged = _staged_ingest(spark, tables_dir)
-    checked = ingest.checked_rows(src.analysis_uploads, src.tool_sheet)
-    rejected = ingest.read_staged(spark, staged, "rejected_files")
-    accepted = ingest.accepted_rows(checked, rejected)
-    pairs = ingest.metadata_rows(accepted.withColumn("id", F.col("src_ord")))
-    changes = ingest.ChangeSet(
-        rejected_files=rejected,
-        quarantine=ingest.read_staged(spark, staged, "quarantine"),
-        accepted=accepted,
-        new_datasets=ingest.read_staged(spark, staged, "new_datasets"),
-        analyses=ingest.read_staged(spark, staged, "analyses"),
-        new_terms=ingest.read_staged(spark, staged, "new_terms"),
-        metadata=ingest.read_staged(spark, staged, "metadata"),
-        pairs=pairs,
-    )
-    return ingest.load_report(src.analysis_uploads, changes)
+    names = ingest.CHANGE_TABLES + ["quarantine", "rejected_files", "lineage"]
+    return ingest.load_report(src.analysis_uploads, {n: ingest.read_staged(spark, staged, n) for n in names})
 
 
 def seed_catalog(spark: SparkSession, src: Inputs) -> Catalog:
