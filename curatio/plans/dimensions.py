@@ -177,6 +177,31 @@ def annotation_failures(accessions: DataFrame, geo_search: DataFrame, geo_summar
     )
 
 
+def stale_annotations(datasets: DataFrame, geo_search: DataFrame, geo_summary: DataFrame) -> DataFrame:
+    """Catalog GEO datasets whose stored title or description differs from the annotation
+    their latest stored responses give now.
+
+    Ingest never rewrites existing rows, so this is the worklist for a re-annotation.
+    Only lookups that succeed are compared (failures are reported by
+    :func:`annotation_failures`); null and text compare as different.  Each row of the
+    catalog is checked on its own, so an accession held twice is checked twice.
+    """
+    fresh = annotate_geo(datasets.select("dataset_accession").where(F.col("dataset_accession").isNotNull()),
+                         geo_search, geo_summary)
+    ok = fresh.where(is_geo("dataset_accession") & (F.col("dataset_landing_url") != F.lit("")))
+    joined = datasets.select(
+        "id", "dataset_accession",
+        F.col("dataset_title").alias("stored_title"), F.col("dataset_description").alias("stored_description"),
+    ).join(ok.select("dataset_accession", F.col("dataset_title").alias("fresh_title"),
+                     F.col("dataset_description").alias("fresh_description")), "dataset_accession")
+    changed = ~F.col("stored_title").eqNullSafe(F.col("fresh_title")) | ~F.col("stored_description").eqNullSafe(
+        F.col("fresh_description"))
+    return joined.where(changed).select(
+        F.col("id").cast("long").alias("id"), "dataset_accession", "stored_title", "fresh_title",
+        "stored_description", "fresh_description",
+    )
+
+
 def annotate_full(accessions: DataFrame, geo_search: DataFrame, geo_summary: DataFrame) -> DataFrame:
     """Raw annotation of every accession, whatever its prefix: no cleaning, no fallback.
 

@@ -68,6 +68,12 @@ def annotation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     src.geo_search, src.geo_summary)
 
 
+def stale_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog datasets whose stored annotation differs from their latest stored responses."""
+    src = Inputs(spark, tables_dir)
+    return dims.stale_annotations(src.dataset_catalog, src.geo_search, src.geo_summary)
+
+
 def _stage_geo(spark: SparkSession, src: Inputs, staged: str) -> str:
     path = f"{staged}/geo-datasets"
     write_tsv(dims.geo_dataset_rows(src.analysis_uploads, src.geo_search, src.geo_summary), path)

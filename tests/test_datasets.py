@@ -36,6 +36,26 @@ def test_annotation_failures(spark, data_root, folder):
     assert_same_rows(queries.annotation_failures(spark, tables), want)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stale_annotations(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    search = brute._latest(brute.rows(tables, "geo_search"), "dataset_accession")
+    summary = brute._latest(brute.rows(tables, "geo_summary"), "geo_id")
+    want = []
+    for r in brute.rows(tables, "dataset_catalog"):
+        acc = r["dataset_accession"]
+        if acc is None or acc[:3] not in ("GSE", "GDS"):
+            continue
+        failed, _, values = brute._geo_lookup(acc, search, summary)
+        if failed is not None:
+            continue
+        title, desc = brute._clean(values.get("title")), brute._clean(values.get("summary"))
+        if (r["dataset_title"], r["dataset_description"]) != (title, desc):
+            want.append((r["id"], acc, r["dataset_title"], title, r["dataset_description"], desc))
+    assert want, "some stored annotations differ from the latest responses"
+    assert_same_rows(queries.stale_annotations(spark, tables), want)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_api_import(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
