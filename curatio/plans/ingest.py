@@ -201,9 +201,17 @@ def register_datasets(accepted: DataFrame, cat: Catalogued) -> tuple[DataFrame,
     return new_datasets, keys
 
 
-def number_analyses(accepted: DataFrame, cat: Catalogued, order: list[str] | None = None) -> DataFrame:
+ROWS_PER_RANGE = 1_000_000
+"""Upload rows per numbering partition; rows carry text and metadata, so this bounds a
+partition to the low GBs whatever the shuffle partition setting."""
+
+
+def number_analyses(
+    accepted: DataFrame, cat: Catalogued, order: list[str] | None = None, num_partitions: int | None = None
+) -> DataFrame:
     """Accepted rows with ``id`` = largest analysis id + rank in ``order`` (``src_ord``)."""
-    return assign_ids(accepted, order or ["src_ord"], offset=scalar(cat.analyses, F.max("id")))
+    return assign_ids(accepted, order or ["src_ord"], offset=scalar(cat.analyses, F.max("id")),
+                      num_partitions=num_partitions)
 
 
 def analysis_rows(numbered: DataFrame, dataset_keys: DataFrame) -> DataFrame:
@@ -278,13 +286,16 @@ def build_change_set(
     rejected = rejected_files(checked)
     if strict:
         require_valid_files(rejected)
+    # A count of materialised Parquet comes from file footers; it bounds the accepted rows.
+    shuffle_parts = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(shuffle_parts, -(-checked.count() // ROWS_PER_RANGE))
     accepted = accepted_rows(checked, rejected)
     # Datasets, analysis ids and terms are registered independently; their Spark jobs
     # run side by side.  Term names need only the accepted rows, not the new ids.
     names_only = metadata_rows(accepted.withColumn("id", F.col("src_ord")), lower_keys)
     with ThreadPoolExecutor(max_workers=3) as pool:
         datasets_job = pool.submit(register_datasets, accepted, cat)
-        numbering_job = pool.submit(number_analyses, accepted, cat, order)
+        numbering_job = pool.submit(number_analyses, accepted, cat, order, ranges)
         terms_job = pool.submit(register_terms, names_only, cat.terms)
         new_datasets, dataset_keys = datasets_job.result()
         numbered = numbering_job.result()
