@@ -20,10 +20,12 @@ def _col(c: Column | str) -> Column:
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast only after counting it.
 
-    Above ``max_rows`` the frame is returned unmarked, so the planner (and adaptive
-    execution, from runtime sizes) chooses a shuffle join, splitting skewed keys.
+    The count stops at ``max_rows + 1``, so a large dimension is not read in full just
+    to learn that it is large.  Above ``max_rows`` the frame is returned unmarked, so the
+    planner (and adaptive execution, from runtime sizes) chooses a shuffle join,
+    splitting skewed keys.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
 
 
 def lowest_id_per_key(

@@ -53,3 +53,13 @@ def test_strict_mode_names_unknown_tools(spark):
 def test_missing_column_is_reported_before_work(spark):
     with pytest.raises(ingest.IngestValidationError, match="missing: metadata"):
         ingest.require_columns(_uploads(spark).drop("metadata"))
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from curatio.operators.lookup import sized_broadcast
+
+    small = spark.range(5)
+    assert "broadcast" in small.join(sized_broadcast(small, max_rows=5), "id")._jdf.queryExecution() \
+        .analyzed().toString().lower()
+    unmarked = small.join(sized_broadcast(small, max_rows=4), "id")._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in unmarked.lower()
