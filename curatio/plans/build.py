@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.plans import dimensions as dims
-from curatio.plans.ingest import run_together
+from curatio.plans.actions import run_together
 from curatio.sources.catalog import Catalog
 from curatio.sources.tables import read_table
 from curatio.sources.tsv import scan_tsv, write_tsv

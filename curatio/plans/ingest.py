@@ -17,7 +17,6 @@ rather than duplicates.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,7 @@ from curatio.functions.text import (
 )
 from curatio.operators.lookup import lowest_id_per_key, sized_broadcast
 from curatio.operators.numbering import assign_ids
+from curatio.plans.actions import run_together
 from curatio.plans.dimensions import annotate_geo
 from curatio.sources.catalog import Catalog
 from curatio.sources.tables import UPLOAD_COLUMNS
@@ -293,13 +293,11 @@ def build_change_set(
     # Datasets, analysis ids and terms are registered independently; their Spark jobs
     # run side by side.  Term names need only the accepted rows, not the new ids.
     names_only = metadata_rows(accepted.withColumn("id", F.col("src_ord")), lower_keys)
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        datasets_job = pool.submit(register_datasets, accepted, cat)
-        numbering_job = pool.submit(number_analyses, accepted, cat, order, ranges)
-        terms_job = pool.submit(register_terms, names_only, cat.terms)
-        new_datasets, dataset_keys = datasets_job.result()
-        numbered = numbering_job.result()
-        new_terms, term_keys = terms_job.result()
+    (new_datasets, dataset_keys), numbered, (new_terms, term_keys) = run_together([
+        lambda: register_datasets(accepted, cat),
+        lambda: number_analyses(accepted, cat, order, ranges),
+        lambda: register_terms(names_only, cat.terms),
+    ])
     analyses = analysis_rows(numbered, dataset_keys)
     pairs = metadata_rows(numbered, lower_keys)
     metadata = pairs.join(sized_broadcast(term_keys), "name", "left").select(
@@ -323,13 +321,6 @@ def build_change_set(
 # ---------------------------------------------------------------- staging and publishing
 
 
-def run_together(jobs: list) -> None:
-    """Run independent Spark actions from driver threads, so their jobs share the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        for done in [pool.submit(job) for job in jobs]:
-            done.result()
-
-
 def stage_change_set(changes: ChangeSet, staged_dir: str, review: bool = True) -> None:
     """Write the four change tables (Parquet), the quarantine, and TSV review copies."""
     outputs = {name: changes.table(name) for name in CHANGE_TABLES}

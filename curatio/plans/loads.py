@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from curatio.functions.text import stem_from_path
 from curatio.operators.numbering import assign_ids
+from curatio.plans.actions import run_together
 from curatio.plans.schedules import FEATURED_ANALYSES_SQL, FEATURED_DATASETS_SQL, FEATURED_TOOLS_SQL
 from curatio.sources.catalog import Catalog
 from curatio.sources.tables import UPLOAD_COLUMNS
@@ -54,11 +55,9 @@ def typed_by_name(columns: list[str]) -> StructType:
 
 def stage_schedules(schedules: dict[str, DataFrame], staged_dir: str) -> dict[str, str]:
     """Write each schedule as a headed TSV folder named by its stem; returns stem -> path."""
-    paths = {}
-    for stem, df in schedules.items():
-        path = f"{staged_dir}/{stem}"
-        write_tsv(df, path, single_file=True)
-        paths[stem] = path
+    paths = {stem: f"{staged_dir}/{stem}" for stem in schedules}
+    run_together([(lambda df=df, path=paths[stem]: write_tsv(df, path, single_file=True))
+                  for stem, df in schedules.items()])
     return paths
 
 
@@ -67,11 +66,12 @@ def load_featured(spark: SparkSession, catalog: Catalog, paths: dict[str, str],
     table its file stem names ('-' read as '_').  Returns one row per schedule row:
     table_name, fk, start_day and end_day (null for daily schedules)."""
     out = []
+    appends = []
     for stem, path in paths.items():
         header = scan_tsv(spark, path).columns
         df = scan_tsv(spark, path, schema=typed_by_name(header), with_file=True)
         table = stem.replace("-", "_")
-        catalog.append(df.drop("source_path"), table, batch_id)
+        appends.append(lambda df=df, table=table: catalog.append(df.drop("source_path"), table, batch_id))
         fk = [c for c in header if "fk" in c][0]
         start = "day" if "day" in header else "start_day"
         end = F.col("end_day") if "end_day" in header else F.lit(None).cast("date")
@@ -79,6 +79,8 @@ def load_featured(spark: SparkSession, catalog: Catalog, paths: dict[str, str],
         name = stem_from_path(F.regexp_replace(F.col("source_path"), r"/part-[^/]*$", ""))
         out.append(df.select(name.alias("table_name"), F.col(fk).alias("fk"), F.col(start).alias("start_day"),
                              end.alias("end_day")))
+    # The tables are independent; append them side by side.
+    run_together(appends)
     result = out[0]
     for df in out[1:]:
         result = result.unionByName(df)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from curatio.plans import build as build_plan
 from curatio.plans import dimensions as dims
 from curatio.plans import ingest, loads, reports, schedules
+from curatio.plans.actions import run_together
 from curatio.sources.catalog import Catalog
 from curatio.sources.responses import parsed_search, parsed_summary
 from curatio.sources.listing import extract_listing
@@ -111,7 +112,7 @@ def _merged(spark: SparkSession, src: Inputs) -> DataFrame:
     merge, and stage the merged rows."""
     staged = fresh_dir(spark, "staged")
     # The two sources are independent; stage them side by side.
-    ingest.run_together([lambda: _stage_geo(spark, src, staged), lambda: _stage_api(spark, src, staged)])
+    run_together([lambda: _stage_geo(spark, src, staged), lambda: _stage_api(spark, src, staged)])
     geo = scan_tsv(spark, f"{staged}/geo-datasets", schema=_GEO_READ, na_values=[""])
     api = scan_tsv(spark, f"{staged}/api-datasets", schema=_API_READ, na_values=[""])
     merged = dims.merge_dataset_rows(geo, api)
@@ -259,7 +260,7 @@ def seed_catalog(spark: SparkSession, src: Inputs) -> Catalog:
         "canned_analysis": src.analysis_catalog,
         "canned_analysis_metadata": empty,
     }
-    ingest.run_together([(lambda df=df, name=name: catalog.reload(df, name)) for name, df in tables.items()])
+    run_together([(lambda df=df, name=name: catalog.reload(df, name)) for name, df in tables.items()])
     return catalog
 
 
