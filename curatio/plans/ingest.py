@@ -159,7 +159,6 @@ class ChangeSet:
     analyses: DataFrame
     new_terms: DataFrame
     metadata: DataFrame
-    pairs: DataFrame
     lineage: DataFrame | None = None  # id, src_ord, source_file, received_at, accession
 
     def table(self, name: str) -> DataFrame:
@@ -311,7 +310,6 @@ def build_change_set(
         analyses=analyses,
         new_terms=new_terms,
         metadata=metadata,
-        pairs=pairs,
         lineage=numbered.select(
             F.col("id").cast("long").alias("id"), "src_ord", "source_file", "received_at", "dataset_accession"
         ),
