@@ -214,8 +214,11 @@ def number_analyses(
 
 
 def analysis_rows(numbered: DataFrame, dataset_keys: DataFrame) -> DataFrame:
-    """New canned-analysis rows; text columns lose their non-ASCII characters."""
-    resolved = numbered.join(sized_broadcast(dataset_keys), "dataset_accession", "left")
+    """New canned-analysis rows; text columns lose their non-ASCII characters.
+
+    ``dataset_keys`` should already be size-checked for broadcast (:func:`sized_broadcast`).
+    """
+    resolved = numbered.join(dataset_keys, "dataset_accession", "left")
     return resolved.select(
         F.col("id").cast("long").alias("id"),
         F.col("src_ord").cast("long").alias("src_ord"),
@@ -292,14 +295,18 @@ def build_change_set(
     # Datasets, analysis ids and terms are registered independently; their Spark jobs
     # run side by side.  Term names need only the accepted rows, not the new ids.
     names_only = metadata_rows(accepted.withColumn("id", F.col("src_ord")), lower_keys)
+    def sized_keys(registered: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
+        rows, keys = registered
+        return rows, sized_broadcast(keys)
+
     (new_datasets, dataset_keys), numbered, (new_terms, term_keys) = run_together([
-        lambda: register_datasets(accepted, cat),
+        lambda: sized_keys(register_datasets(accepted, cat)),
         lambda: number_analyses(accepted, cat, order, ranges),
-        lambda: register_terms(names_only, cat.terms),
+        lambda: sized_keys(register_terms(names_only, cat.terms)),
     ])
     analyses = analysis_rows(numbered, dataset_keys)
     pairs = metadata_rows(numbered, lower_keys)
-    metadata = pairs.join(sized_broadcast(term_keys), "name", "left").select(
+    metadata = pairs.join(term_keys, "name", "left").select(
         "canned_analysis_fk", F.col("term_fk").cast("long").alias("term_fk"), "value"
     )
     return ChangeSet(
