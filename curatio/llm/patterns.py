@@ -132,14 +132,14 @@ def fill_sequences(histogram: np.ndarray, capacity: int) -> tuple[np.ndarray, in
 
     A row ``(length, first rank, number, first sequence, offset)`` of ``placed`` says that the
     items of this length from the first rank on go to consecutive sequences at this offset.
-    Items over a sixteenth of the capacity are dealt by the linear program.  The shortest
+    Items over a quarter of the capacity are dealt by the linear program.  The shortest
     place of each pattern stays open, since an item of just the right length often closes it
     without waste.  All items left over go where they fit best, the longest first.
     """
     left, taken = histogram.astype(np.int64).copy(), np.zeros(len(histogram), np.int64)
     result = Sequences(capacity)
     long = np.flatnonzero(left)
-    long = long[(long > capacity // 16) & (long <= capacity)]
+    long = long[(long > capacity // 4) & (long <= capacity)]
     if len(long):
         share = np.cumsum(left[long]) / left[long].sum()
         classes = [c for c in np.split(long, np.searchsorted(share, np.arange(1, CLASSES) / CLASSES)) if len(c)]
