@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curatio.workspace import materialize
+
 SALTS = 16
 
 
@@ -40,6 +42,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
         F.when(F.col("contents") == 1, F.col("group_size"))
         .otherwise(F.raise_error(F.lit("two different texts have one SHA-256 digest")).cast("long")).alias("group_size"))
     rows = docs.select("doc_id", F.sha2(content, 256).alias("digest"))
-    return rows.join(sole, "digest").select(
+    # Read back from files, both sides are shuffled anew and Spark can split the copies of a hot text.
+    return rows.join(materialize(sole, "texts"), "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))

@@ -55,7 +55,8 @@ def shared_runs(runs: DataFrame) -> DataFrame:
     runs = materialize(runs, "runs")
     anchors = runs.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
-    again = anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied"))
+    # Read back from files, both sides are shuffled anew and Spark can split a hot anchor.
+    again = materialize(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied")), "anchors")
     return materialize(runs.join(again, "anchor"), "shared-runs")
 
 
@@ -79,6 +80,7 @@ def with_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     ``cuts`` holds rows ``(doc_id, start, end)``; a document without any gets a null list.
     ``row`` is the whole input row, so its columns can't clash with those added here.
     """
+    cuts = materialize(cuts, "cuts")
     details = cuts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     used = F.broadcast(cuts.select(slot(F.col("doc_id")).alias("slot")).distinct())
     docs = docs.select("doc_id", "text", F.struct("*").alias("row"))

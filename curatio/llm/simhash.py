@@ -164,4 +164,4 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, distanc
     placed = materialize(placed, "placed-fingerprints")
     least = placed.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     component = placed.join(least, "root").select("fingerprint", "component_id")
-    return rows.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(materialize(component, "components"), "fingerprint").select("doc_id", "fingerprint", "component_id")

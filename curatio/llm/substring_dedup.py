@@ -30,14 +30,15 @@ def word_values(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
     """``(doc_id, start, end)``: word ranges whose windows also start in a smaller ``doc_id``."""
     runs = shared_runs(find_runs(docs.where("doc_id IS NOT NULL"), word_values, window, seed))
-    first = runs.groupBy("anchor", "span").agg(F.min("doc_id").alias("first_doc"))
+    # Written out, the smaller side of each join is shuffled anew, so Spark can split hot keys.
+    first = materialize(runs.groupBy("anchor", "span").agg(F.min("doc_id").alias("first_doc")), "first-runs")
     runs = materialize(runs.join(first, ["anchor", "span"]), "placed-runs")
     copied = runs.where("doc_id > first_doc").select("doc_id", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
     # The first holders of each distinct run may still share single windows with one another.
     windows = materialize(window_digests(docs, runs.where("doc_id = first_doc AND varied"), word_values, window), "windows")
     earliest = (windows.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
                 .where("first_doc < last_doc").drop("last_doc"))
-    partial = windows.join(earliest, ["anchor", "digest"]).where("doc_id > first_doc")
+    partial = windows.join(materialize(earliest, "first-windows"), ["anchor", "digest"]).where("doc_id > first_doc")
     return copied.unionAll(partial.select("doc_id", "start", (F.col("start") + window).alias("end")))
 
 

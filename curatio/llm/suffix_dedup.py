@@ -129,7 +129,7 @@ def repeated_bytes(
 
     spread = materialize(window_digests(docs, varied.join(large, "anchor", "left_semi"), byte_values, window), "windows")
     again = spread.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    shared = spread.join(again, ["anchor", "digest"], "left_semi").select(
+    shared = spread.join(materialize(again, "shared-windows"), ["anchor", "digest"], "left_semi").select(
         "doc_id", F.col("start").cast("long"), (F.col("start") + window).cast("long").alias("end"))
     return copied.unionAll(found).unionAll(shared)
 
