@@ -39,6 +39,26 @@ def parse_object(c: Column | str) -> Column:
     return F.from_json(_col(c), ENTRY_SCHEMA, STRICT_JSON)
 
 
+NUMBER_MARK = "\ue000"
+"""Private-use character that marks a number kept as text."""
+
+_NEXT_NUMBER = (r'\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)'  # signs, words and whole strings
+                r"(-?\d[\d.eE+-]*+)")
+
+
+def quote_numbers(c: Column | str) -> Column:
+    """The JSON text with every number outside strings as a marked string.
+
+    The parser would rewrite numbers (1.50 as 1.5, 1e5 as 100000.0); strings it keeps.
+    """
+    return F.regexp_replace(_col(c), _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+
+
+def unquote_numbers(value: Column) -> Column:
+    """A parsed value with the numbers that :func:`quote_numbers` marked as they were written."""
+    return F.translate(F.regexp_replace(value, f'"{NUMBER_MARK}([^"]*)"', "$1"), NUMBER_MARK, "")
+
+
 def is_json_object(c: Column | str) -> Column:
     """True when the whole text is exactly one strict JSON object.
 
@@ -70,13 +90,13 @@ def metadata_pairs(c: Column | str, lower_keys: bool = True) -> Column:
     the row, no shuffle.  The fold reads only its accumulator, so the parse and sort run
     once per row however many keys the object has.
     """
-    entries = F.map_entries(parse_object(c))
+    entries = F.map_entries(parse_object(quote_numbers(c)))
     keyed = F.transform(
         entries,
         lambda e, i: F.struct(
             term_name(e["key"], lower_keys).alias("name"),
             (-i).alias("rev_pos"),
-            strip_non_ascii(e["value"]).alias("value"),
+            strip_non_ascii(unquote_numbers(e["value"])).alias("value"),
         ),
     )
     pair = "array<struct<name:string,value:string>>"

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from curatio.workspace import materialize
 
 BROADCAST_ROWS = 2_000_000
 """Largest dimension, in rows, that is shipped whole to every task."""
@@ -17,15 +20,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after counting it.
+BROADCAST_BYTES = 256 * 1024 * 1024
+"""Largest dimension, in bytes of its values, that is shipped whole to every task."""
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast only after counting its rows and bytes.
 
     The count stops at ``max_rows + 1``, so a large dimension is not read in full just
-    to learn that it is large.  Above ``max_rows`` the frame is returned unmarked, so the
-    planner (and adaptive execution, from runtime sizes) chooses a shuffle join,
-    splitting skewed keys.
+    to learn that it is large.  A larger frame is written out and read back unmarked: a join
+    then shuffles both sides anew, which is what lets Spark split a hot key.  An aggregate
+    joined on its own keys would keep its partitioning, and the hot key in one task.
     """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+    width = sum((F.coalesce(F.octet_length(f.name), F.lit(0)) if isinstance(f.dataType, StringType) else F.lit(8)
+                 for f in dim.schema.fields), F.lit(0))
+    rows, size = dim.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(dim) if rows <= max_rows and size <= max_bytes else materialize(dim, "lookup")
 
 
 def lowest_id_per_key(
@@ -38,23 +48,3 @@ def lowest_id_per_key(
         .groupBy(key_name)
         .agg(F.min(id_col).alias(out_id))
     )
-
-
-def lookup(
-    df: DataFrame,
-    df_key: Column | str,
-    keys: DataFrame,
-    key_name: str = "key",
-    out_id: str = "fk",
-    broadcast: bool = False,
-) -> DataFrame:
-    """Left-join ``keys`` (from :func:`lowest_id_per_key`) on ``df_key``; a miss gives null."""
-    right = sized_broadcast(keys) if broadcast else keys
-    left = df.withColumn("__lookup_key", _col(df_key))
-    return left.join(right, left["__lookup_key"] == right[key_name], "left").drop("__lookup_key", key_name)
-
-
-def unresolved_keys(values: DataFrame, key: str, keys: DataFrame, key_name: str = "key") -> DataFrame:
-    """Distinct non-null values of ``values[key]`` that match no dimension key."""
-    distinct = values.select(key).where(F.col(key).isNotNull()).distinct()
-    return distinct.join(keys, distinct[key] == keys[key_name], "left_anti")

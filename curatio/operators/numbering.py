@@ -19,9 +19,6 @@ _PART = "__part"
 _POS = "__pos"
 _BASE = "__base"
 
-SMALL_ROWS = 10_000
-"""At or below this many rows a plain window is cheaper than the distributed scheme."""
-
 
 def _offset_col(offset: int | Column) -> Column:
     return offset if isinstance(offset, Column) else F.lit(offset)

@@ -127,6 +127,15 @@ def quarantined_rows(checked: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_uploads(uploads: DataFrame, tool_sheet: DataFrame, folder: str) -> DataFrame:
+    """Write the rows of rejected files to ``folder`` with their reasons; returns the file list."""
+    require_columns(uploads)
+    checked = materialize(checked_rows(uploads, tool_sheet), "checked-uploads")
+    rejected = materialize(rejected_files(checked), "rejected-files")
+    quarantined_rows(checked, rejected).write.parquet(folder)
+    return rejected
+
+
 def accepted_rows(checked: DataFrame, rejected: DataFrame) -> DataFrame:
     """Complete rows of files that were not rejected.
 
@@ -285,7 +294,7 @@ def build_change_set(
     require_columns(uploads)
     # Every later step reads the checked rows; parse the metadata and resolve tools once.
     checked = materialize(checked_rows(uploads, cat.tool_sheet), "ingest-checked")
-    rejected = rejected_files(checked)
+    rejected = materialize(rejected_files(checked), "rejected-files")
     if strict:
         require_valid_files(rejected)
     # A count of materialised Parquet comes from file footers; it bounds the accepted rows.

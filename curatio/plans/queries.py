@@ -17,6 +17,7 @@ from curatio.plans.actions import run_together
 from curatio.sources.catalog import Catalog
 from curatio.sources.responses import parsed_search, parsed_summary
 from curatio.sources.listing import extract_listing
+from curatio.operators.lookup import sized_broadcast
 from curatio.sources.tables import Inputs
 from curatio.sources.tsv import scan_tsv, scan_tsv_many, write_tsv
 from curatio.workspace import fresh_dir
@@ -156,7 +157,8 @@ def scan_staged_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_tsv(api.where(bucket == i).select(*cols), f"{staged}/api-{i}", single_file=True)
     rows = scan_tsv_many(spark, [f"{staged}/geo"] + [f"{staged}/api-{i}" for i in range(len(orders))],
                          na_values=[""])
-    source = F.when(F.col("source_path").contains("/geo/"), F.lit("geo")).otherwise(F.lit("api"))
+    folder = staged.rsplit("/", 1)[-1]
+    source = F.when(F.col("source_path").contains(f"/{folder}/geo/"), F.lit("geo")).otherwise(F.lit("api"))
     return rows.select(
         source.alias("source"),
         *dims.DATASET_TEXT,
@@ -188,11 +190,12 @@ def _staged_ingest(spark: SparkSession, tables_dir: str, lower_keys: bool = True
 
 
 def ingest_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upload files rejected whole, with counts of unknown tools and bad metadata."""
+    """Upload files rejected whole, with counts of unknown tools and bad metadata.
+
+    Their rows are quarantined with their reasons under the shared folder.
+    """
     src = Inputs(spark, tables_dir)
-    ingest.require_columns(src.analysis_uploads)
-    checked = ingest.checked_rows(src.analysis_uploads, src.tool_sheet)
-    return ingest.rejected_files(checked)
+    return ingest.quarantine_uploads(src.analysis_uploads, src.tool_sheet, fresh_dir(spark, "quarantine"))
 
 
 def resolve_upload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +204,7 @@ def resolve_upload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = ingest.checked_rows(src.analysis_uploads, src.tool_sheet)
     keys = ingest.lowest_id_per_key(src.dataset_catalog, "dataset_accession",
                                     key_name="dataset_accession", out_id="dataset_fk")
-    return rows.join(keys, "dataset_accession", "left").select(
+    return rows.join(sized_broadcast(keys), "dataset_accession", "left").select(
         F.col("src_ord").cast("long"), F.col("tool_fk").cast("long"), F.col("dataset_fk").cast("long")
     )
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curatio.operators.lookup import sized_broadcast
 from curatio.functions.text import lower_name
 from curatio.plans.schedules import date_spine
 
@@ -27,11 +28,12 @@ def orphan_analyses(analyses: DataFrame, datasets: DataFrame, tools: DataFrame)
     """Analyses whose dataset or tool key points at no row.
 
     The id sets are deduplicated first, so each analysis gives at most one row; the
-    joins are left joins that adaptive execution may broadcast or split by skew.
+    joins broadcast them if they are small, and otherwise let Spark split a hot key.
     """
     ds = datasets.select(F.col("id").alias("dataset_fk")).distinct().withColumn("has_dataset", F.lit(True))
     tl = tools.select(F.col("id").alias("tool_fk")).distinct().withColumn("has_tool", F.lit(True))
-    joined = analyses.select("id", "dataset_fk", "tool_fk").join(ds, "dataset_fk", "left").join(tl, "tool_fk", "left")
+    joined = analyses.select("id", "dataset_fk", "tool_fk").join(
+        sized_broadcast(ds), "dataset_fk", "left").join(sized_broadcast(tl), "tool_fk", "left")
     return joined.select(
         "id",
         "dataset_fk",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BODY_SCHEMA = "struct<results: struct<documents: array<map<string,string>>>>"
+BODY_SCHEMA = "struct<results: struct<documents: array<string>>>"
 
 ABSENT = "-"
 """Text written for a field the document does not have (explicit JSON null stays null)."""
@@ -15,13 +15,14 @@ def flatten_documents(responses: DataFrame, fields: dict[str, str]) -> DataFrame
     """One row per element of ``results.documents``, with its 0-based ``position``.
 
     ``fields`` maps output column -> document key.  An absent key gives '-', a JSON null
-    gives null, a string its exact text and any other value its compact JSON text.  A
-    body without a documents array gives no rows.
+    gives null, a string its exact text and any other value its compact JSON text.  An
+    element that is no object has no fields; it still gives its row.  A body without a
+    documents array gives no rows.
     """
     docs = responses.select(
         "response_id",
         F.posexplode(F.from_json("body", BODY_SCHEMA)["results"]["documents"]).alias("position", "doc"),
-    )
+    ).withColumn("doc", F.from_json("doc", "map<string,string>"))
     cols = [
         F.when(F.map_contains_key("doc", key), F.col("doc")[key]).otherwise(F.lit(ABSENT)).alias(out)
         for out, key in fields.items()

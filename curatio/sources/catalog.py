@@ -1,9 +1,8 @@
 """The catalog: one Parquet table per name under a root folder, partitioned by batch.
 
 Every row carries the ``batch_id`` of the load that wrote it.  Initial loads and reloads
-write batch 0 and replace the whole table; ingests write their own batch with dynamic
-partition overwrite, so replaying a batch replaces exactly its own rows and never
-duplicates them.  One writer per table at a time; tables are not updated atomically
+write batch 0 and replace the whole table; ingests write their own batch's folder, so
+replaying a batch replaces exactly its own rows, also when it has none any more.  One writer per table at a time; tables are not updated atomically
 together, which is why publishing writes parents before children.
 """
 
@@ -52,29 +51,24 @@ class Catalog:
             df = df.where(F.col(BATCH) != F.lit(without_batch))
         return df if keep_batch else df.drop(BATCH)
 
-    def _write(self, df: DataFrame, name: str, batch_id: int, dynamic: bool) -> None:
-        writer = (
-            df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .partitionBy(BATCH)
-        )
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
+    def _write(self, df: DataFrame, name: str) -> None:
+        rows = df.withColumn(BATCH, F.lit(INITIAL_BATCH).cast("long"))
+        rows.write.mode("overwrite").partitionBy(BATCH).parquet(self.path(name))
 
     def reload(self, df: DataFrame, name: str) -> None:
         """Replace all rows, keeping the table's declared schema."""
         schema = CATALOG.get(name)
-        self._write(conform(df, schema) if schema is not None else df, name, INITIAL_BATCH, False)
+        self._write(conform(df, schema) if schema is not None else df, name)
 
     def replace(self, df: DataFrame, name: str) -> None:
         """Replace all rows and the schema with ``df``'s own."""
-        self._write(df, name, INITIAL_BATCH, False)
+        self._write(df, name)
 
     def append(self, df: DataFrame, name: str, batch_id: int) -> None:
         """Add ``df`` as batch ``batch_id``; writing the same batch again replaces it."""
         schema = CATALOG.get(name)
-        self._write(conform(df, schema) if schema is not None else df, name, batch_id, True)
+        rows = conform(df, schema) if schema is not None else df
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH}={batch_id}")
 
 
 class JdbcCatalog:

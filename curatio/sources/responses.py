@@ -34,6 +34,24 @@ SUMMARY_FIELDS = {
 """Output column -> ``Name`` attribute of the summary item it reads (case-sensitive)."""
 
 
+ITEM_MARK = "\ue000"
+"""Private-use character put before each item's text, so the reader keeps blank text."""
+
+_COMMENTS = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+_ITEM_TAG = r"""(<Item\b(?:[^>"'/]|"[^"]*"|'[^']*')*+>)"""
+_ASIDES = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
+
+
+def _ends_with_root(xml: Column) -> Column:
+    """Whether nothing but blanks, comments and instructions follows the root element."""
+    text = F.regexp_replace(xml, _ASIDES, "")
+    root = F.regexp_extract(text, r"<([A-Za-z_:][^\s/>]*)", 1)
+    closing = F.position(F.concat(F.lit("</"), root), text)
+    rest = F.when(closing > 0, F.regexp_replace(text.substr(closing, F.length(text)), r"^</[^>]*>", "")).otherwise(
+        F.regexp_replace(text, r"(?s)^.*?<[A-Za-z_:][^>]*/>", ""))
+    return ~rest.rlike(r"\S")
+
+
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     """The row with the greatest ``(fetched_at, response_id)`` for each ``key``.
 
@@ -50,8 +68,9 @@ def parse_search(xml: Column | str) -> Column:
     first_id is the text of the first ``Id`` of the first ``IdList`` under the root; null
     when that list is absent or empty.  n_ids counts its ``Id`` elements (0 when absent).
     """
-    doc = F.from_xml(F.col(xml) if isinstance(xml, str) else xml, SEARCH_SCHEMA, XML_OPTIONS)
-    parsed = doc["_malformed"].isNull()
+    text = F.col(xml) if isinstance(xml, str) else xml
+    doc = F.from_xml(text, SEARCH_SCHEMA, XML_OPTIONS)
+    parsed = doc["_malformed"].isNull() & _ends_with_root(text)
     ids = F.try_element_at(doc["IdList"], F.lit(1))["Id"]
     return F.struct(
         parsed.alias("parsed"),
@@ -60,16 +79,23 @@ def parse_search(xml: Column | str) -> Column:
     ).alias("search")
 
 
+def _item_text(item: Column) -> Column:
+    return F.translate(F.coalesce(item["_VALUE"], F.lit("")), ITEM_MARK, "")
+
+
 def _last_item(items: Column, name: str) -> Column:
     """Text of the last item called ``name``: null when absent, '' when empty."""
     hits = F.filter(items, lambda it: it["_Name"] == F.lit(name))
     last = F.try_element_at(hits, F.lit(-1))
-    return F.when(last.isNotNull(), F.coalesce(last["_VALUE"], F.lit("")))
+    return F.when(last.isNotNull(), _item_text(last))
 
 
 def summary_doc(xml: Column | str) -> Column:
     """The parsed summary document; parse once and derive fields with :func:`summary_fields`."""
-    return F.from_xml(F.col(xml) if isinstance(xml, str) else xml, SUMMARY_SCHEMA, XML_OPTIONS)
+    text = F.col(xml) if isinstance(xml, str) else xml
+    marked = F.regexp_replace(F.regexp_replace(text, _COMMENTS, "$1"), _ITEM_TAG, f"$1{ITEM_MARK}")
+    # Text after the root element is passed on as malformed; the reader would skip it.
+    return F.from_xml(F.when(_ends_with_root(text), marked).otherwise(F.lit("<")), SUMMARY_SCHEMA, XML_OPTIONS)
 
 
 def summary_fields(
@@ -89,7 +115,7 @@ def summary_fields(
     out = [parsed.alias("parsed")]
     if empty_check:
         out.append(
-            F.exists(items, lambda it: it["_Name"].isin(*empty_check) & it["_VALUE"].isNull()).alias(
+            F.exists(items, lambda it: it["_Name"].isin(*empty_check) & (_item_text(it) == "")).alias(
                 "any_empty"
             )
         )

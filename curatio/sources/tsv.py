@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 EXACT_NULL = "\u0000"
 """Reader null marker for exact reads: a cell holding only NUL, which staged text never has."""
@@ -66,6 +66,7 @@ def scan_tsv(
 ) -> DataFrame:
     """Read headed TSV files that share one header.
 
+    Columns are matched to ``schema`` by header name, whatever their order in the file.
     Without a schema every column is a string.  ``with_file`` adds ``source_path``.
     Files are read whole (``multiLine``) so that quoted line breaks stay inside values.
     With ``na_values=None`` the read is exact: an empty cell is null and ``""`` is ''.
@@ -75,8 +76,13 @@ def scan_tsv(
         # By default the reader also turns a quoted empty cell into null.
         reader = reader.option("nullValue", EXACT_NULL)
     if schema is not None:
-        reader = reader.schema(schema)
+        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        kinds = {f.name: f.dataType for f in wanted.fields}
+        header = reader.csv(path).columns or wanted.names
+        reader = reader.schema(StructType([StructField(c, kinds.get(c, StringType())) for c in header]))
     df = reader.csv(path)
+    if schema is not None:
+        df = df.select(*wanted.names, *([F.col("_metadata")] if with_file else []))
     if with_file:
         df = df.withColumn("source_path", F.col("_metadata.file_path"))
     return null_na_values(df, na_values) if na_values is not None else df
