@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 """Text handled at once; a longer document makes a chunk of its own."""
 
 SPACE = np.zeros(256, dtype=bool)
