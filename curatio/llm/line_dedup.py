@@ -48,9 +48,10 @@ def drop_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages:
     digests = F.array_distinct(F.transform("lines", F.md5))
     per_host = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     on_pages = pages.select("host", F.explode(digests).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("on_pages"))
-    frequent = on_pages.where(F.col("on_pages") >= min_pages).join(per_host, "host").where(
+    # Read back from files, the small tables are broadcast while small, and else Spark can split a hot host.
+    frequent = on_pages.where(F.col("on_pages") >= min_pages).join(materialize(per_host, "host-pages"), "host").where(
         F.col("on_pages") > max_share * F.col("host_pages"))
-    boilerplate = frequent.groupBy("host").agg(F.collect_set("line").alias("boilerplate"))
+    boilerplate = materialize(frequent.groupBy("host").agg(F.collect_set("line").alias("boilerplate")), "boilerplate")
     kept = F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda line: ~F.array_contains("boilerplate", F.md5(line))))
     return pages.join(boilerplate, "host", "left").withColumn("kept", kept).select(
