@@ -97,10 +97,11 @@ def repositories_from_pages(pages: DataFrame, load_date: dt.date = LOAD_DATE) ->
 def _resolve_responses(accessions: DataFrame, geo_search: DataFrame, geo_summary: DataFrame) -> DataFrame:
     """Each accession with its latest search id and the summary document it leads to.
 
-    Only the latest response per accession and per search id is parsed, after the joins.
+    Only the wanted accessions' latest responses are parsed, after the joins.  Accessions
+    without a search id match no summary and are spread by their own name, not put together.
     """
-    search = latest_per_key(geo_search.select("dataset_accession", "response_id", "fetched_at", "xml"),
-                            "dataset_accession")
+    wanted = geo_search.join(accessions.select("dataset_accession"), "dataset_accession", "left_semi")
+    search = latest_per_key(wanted.select("dataset_accession", "response_id", "fetched_at", "xml"), "dataset_accession")
     parsed = parse_search("xml")
     search = search.select(
         "dataset_accession",
@@ -109,9 +110,12 @@ def _resolve_responses(accessions: DataFrame, geo_search: DataFrame, geo_summary
         F.lit(True).alias("has_search"),
     )
     summary = latest_per_key(geo_summary.select("geo_id", "response_id", "fetched_at", "xml"), "geo_id")
+    summary = summary.select(F.col("geo_id").alias("summary_id"), F.col("xml").alias("summary_xml"))
+    found = F.col("geo_id").isNotNull()
+    spread = F.when(found, F.col("geo_id")).otherwise(F.col("dataset_accession"))
     return (
         accessions.join(search, "dataset_accession", "left")
-        .join(summary.select("geo_id", F.col("xml").alias("summary_xml")), "geo_id", "left")
+        .join(summary, found & (spread == F.col("summary_id")), "left")
         .withColumn("doc", F.when(F.col("summary_xml").isNotNull(), summary_doc("summary_xml")))
     )
 

@@ -8,7 +8,7 @@ in the corrupt-record column, which therefore doubles as the well-formedness fla
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 XML_OPTIONS = {
@@ -53,13 +53,17 @@ def _ends_with_root(xml: Column) -> Column:
 
 
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:
-    """The row with the greatest ``(fetched_at, response_id)`` for each ``key``.
+    """The row with the greatest ``(fetched_at, response_id)`` for each non-null ``key``.
 
-    A max-by aggregate combines map-side, so a key fetched many times costs no skew.
+    The latest response is picked on the narrow columns, and only its row is fetched with the
+    long ones.  A response logged more than once counts once.
     """
-    cols = [c for c in df.columns if c != key]
-    picked = F.max_by(F.struct(*cols), F.struct("fetched_at", "response_id"))
-    return df.groupBy(key).agg(picked.alias("r")).select(key, "r.*")
+    latest = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("latest_key")).agg(
+        F.max(F.struct("fetched_at", "response_id")).alias("latest"))
+    rows = df.join(latest, (F.col(key) == F.col("latest_key"))
+                   & F.struct("fetched_at", "response_id").eqNullSafe(F.col("latest")))
+    once = F.row_number().over(Window.partitionBy(key).orderBy("response_id"))
+    return rows.withColumn("nth", once).where("nth = 1").select(*df.columns)
 
 
 def parse_search(xml: Column | str) -> Column:

@@ -9,6 +9,7 @@ import json
 import pytest
 
 from curatio.plans import queries
+from curatio.sources.responses import latest_per_key
 from tests import brute
 from tests.compare import assert_same_rows
 
@@ -100,3 +101,16 @@ def test_upload_payload(spark, data_root, folder):
         n, payload = want[r["source_file"]]
         assert r["n_rows"] == n
         assert json.loads(r["payload"]) == payload
+
+
+def test_latest_response_is_picked_without_aggregating_xml(spark):
+    at = "timestamp'2020-01-0{}'"
+    rows = [("'a'", 1, at.format(1), "'old'"), ("'a'", 2, at.format(2), "'new'"), ("'a'", 2, at.format(2), "'new'"),
+            ("'b'", 4, "null", "'undated'"), ("null", 5, at.format(3), "'no key'"), ("'c'", 6, at.format(1), "null")]
+    values = ", ".join(f"({k}, {i}L, {t}, {x})" for k, i, t, x in rows)
+    logged = spark.sql(f"SELECT * FROM VALUES {values} AS t(k, response_id, fetched_at, xml)")
+    latest = latest_per_key(logged, "k")
+    assert sorted((r["k"], r["response_id"], r["xml"]) for r in latest.collect()) == [
+        ("a", 2, "new"), ("b", 4, "undated"), ("c", 6, None)]
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "xml" in line]
