@@ -56,3 +56,22 @@ def test_quality(labelled):
     assert _accuracy(scores, labelled, "quality") > 0.9
     assert scores.where("score BETWEEN 0 AND 1").count() == 902
     assert score_quality(labelled, labels.limit(0)).where("score = 0.5").count() == 902
+
+
+def test_quality_learns_from_every_unlabelled_page(spark):
+    """Words that stand on a few unlabelled pages only count by what those pages' source tells."""
+    rng = random.Random(5)
+
+    def text(syllables: list[str]) -> str:
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(60))
+
+    rows = [(i, text(SYLLABLES[:7] if i % 4 in (0, 3) else SYLLABLES[3:]), ("good", "bad", "mixed", "mixed")[i % 4],
+             int(i % 4 in (0, 3))) for i in range(400)]
+    rows += [(i, text(SYLLABLES), "mixed", None) for i in range(400, 12_000)]
+    rows += [(i, text(["glon", "prif"] if i % 2 else ["chud", "wepf"]), "good" if i % 2 else "bad", None)
+             for i in range(12_000, 12_012)]
+    rows += [(12_012, text(["chud", "wepf"]), "mixed", None), (12_013, text(["glon", "prif"]), "mixed", None)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string, label int")
+    scores = score_quality(pages.drop("label"), pages.select("doc_id", "label"))
+    bad, good = (r["text_score"] for r in scores.where("doc_id >= 12012").orderBy("doc_id").collect())
+    assert good > bad + 0.1
