@@ -1,9 +1,8 @@
-"""Removing passages that an earlier document already holds, by seed and extend.
+"""Removing passages that an earlier document already holds, by shared seeds and window hashes.
 
 Documents meet on winnowed anchors: short word sequences that equal passages always select
-alike.  From its anchor a match is extended word by word to both sides, over the windows
-that contain the anchor, and neighbouring matches join to maximal repeats.  Only repeats of
-at least ``window`` words count.
+alike.  Around a shared anchor every window of ``window`` words is hashed, windows of equal
+hash are repeats, and overlapping ones join to maximal repeats.  Shorter repeats don't count.
 """
 
 from __future__ import annotations
