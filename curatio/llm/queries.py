@@ -11,8 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curatio.llm.alignment import align_tokens
 from curatio.llm.byte_bpe import decode_ids, encode_texts
 from curatio.llm.exact_dedup import find_copies
+from curatio.llm.language_id import identify_languages, learn_languages
+from curatio.llm.lexical_search import rank_documents
 from curatio.llm.line_dedup import drop_boilerplate, html_lines, url_host
 from curatio.llm.packing import pack_documents
 from curatio.llm.quality import score_quality
@@ -99,3 +102,22 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut every byte covered by a 200-byte string that occurs anywhere else."""
     cut = remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer over all documents."""
+    return align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizers),
+                        tokenizer_path("piece_bpe_32k.model", tokenizers))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def detected_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell the language of every document, learnt from three quarters of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(documents, learn_languages(documents.where(~unseen)))
+    return found.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
