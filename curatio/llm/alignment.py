@@ -137,7 +137,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
     """
     lists = materialize(inverted_pairs(docs, byte_level_file, piece_file), "pair-lists")
     counts = materialize(pair_counts(lists), "pair-counts")
-    counted = lists.where("pair IS NOT NULL").join(counts, "pair")
+    # Pairs grow with the corpus, so both sides are always shuffled.
+    counted = lists.where("pair IS NOT NULL").join(counts.hint("merge"), "pair")
     rows = lists.where("pair IS NULL").withColumns({"count": F.lit(None).cast("long"), "best": F.lit(None).cast("boolean")})
     return counted.unionByName(rows).drop("pair", "n").groupBy("block").applyInArrow(
         _return_scores, f"{_DOC}, n_best long, count_sum long")
