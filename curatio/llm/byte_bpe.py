@@ -24,6 +24,10 @@ _SAFE = re.compile(r"(?<=[^\W_])(?= )")
 """Between a letter or digit and a space: no match of the pattern spans it."""
 
 
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+"""White space too long for the split pattern, which would run out of stack."""
+
+
 @lru_cache(maxsize=4)
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
     with open(rank_file, "rb") as lines:
@@ -47,7 +51,13 @@ def encode(encoding: tiktoken.Encoding, text: str | None, size: int = PIECE_CHAR
     """Token ids of a text, without special tokens; null is empty."""
     ids: list[int] = []
     for piece in split_long(text or "", size):
-        ids += encoding.encode_ordinary(piece)
+        start = 0
+        for blank in LONG_BLANK.finditer(piece):
+            # The pattern takes such a run as one match, but leaves its last character to a text that follows.
+            end = blank.end() - (blank.end() < len(piece))
+            ids += encoding.encode_ordinary(piece[start: blank.start()]) + encoding._encode_single_piece(piece[blank.start(): end])
+            start = end
+        ids += encoding.encode_ordinary(piece[start:])
     return ids
 
 

@@ -38,8 +38,7 @@ def held_out(doc_id: Column) -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame):
     """The toxicity model, learnt from the labelled documents that aren't held out."""
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label"))
-    return fit(documents.select("doc_id", "text").join(known, "doc_id"))
+    return fit(documents, labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label")))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +21,18 @@ WINDOW_WORDS = 50
 SEED_WORDS = 16
 
 
+LONG_WORD = 256
+"""Bytes from which a word gets a hash of its own: polynomials modulo 2**64 confuse some very
+long regular sequences."""
+
+
 def word_values(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and the first word of each text."""
     starts, ends, first = split_words(data, offsets)
-    return Rolling(BYTE_VALUES[data]).stretches(starts, ends), first
+    values = Rolling(BYTE_VALUES[data]).stretches(starts, ends)
+    for k in np.flatnonzero(ends - starts >= LONG_WORD):
+        values[k] = xxhash.xxh3_64_intdigest(data[starts[k]: ends[k]])
+    return values, first
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:

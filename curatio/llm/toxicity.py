@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.llm.arrays import flat_text
@@ -68,52 +68,62 @@ def train_softmax(
     return weights, float(bias[1] - bias[0])
 
 
-def fit(labelled: DataFrame, rows_per_class: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
-    """Train on ``labelled`` (``doc_id``, ``text``, ``label``) and fold the model for scoring.
+def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
+    """Train on the texts of ``docs`` that ``labels`` (``doc_id``, ``label``) marks, and fold the model for scoring.
 
-    At most ``rows_per_class`` texts of each class are used, chosen by a hash of their id.
-    The softmax is linear in the mean, so the model folds to one weight per n-gram bucket
-    and an offset, which also carries the classes' true shares.
+    At most ``rows_per_class`` labels of each class are used, chosen by a hash of their id, and
+    only the texts of these are read.  The softmax is linear in the mean, so the model folds to
+    one weight per n-gram bucket and an offset, which also carries the classes' true shares.
+    Labels other than 0 and 1 don't count, and of several for one id the highest does.
     """
-    known = labelled.where(F.col("label").isin(0, 1)).select("doc_id", "text", F.col("label").cast("int").alias("label"))
+    known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max("label").cast("int").alias("label"))
     shares = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(shares) < 2:
         return np.zeros(BUCKETS, np.float32), (-20.0 if 1 not in shares else 20.0)
     mixed = F.xxhash64("doc_id", F.lit("training"))
-    sample = known.where(F.col("label") == 1).orderBy(mixed).limit(rows_per_class).unionAll(
-        known.where(F.col("label") == 0).orderBy(mixed).limit(rows_per_class))
+    chosen = [known.where(F.col("label") == label).orderBy(mixed).limit(rows_per_class) for label in (1, 0)]
+    # A few thousand ids; of rows that repeat an id one text is taken.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.max("label").alias("label"))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         samples, labels = [], []
         for b in batches:
             samples += bags(*flat_text(b.column(0)))
             labels.append(b.column(1).to_numpy())
-        labels = np.concatenate(labels)
+        labels = np.concatenate(labels or [np.zeros(0, int)])
+        if not 0 < labels.sum() < len(labels):  # ``docs`` lacks the labelled documents of a class
+            return
         weights, offset = train_softmax(samples, labels)
         offset += np.log(shares[1] / shares[0]) - np.log(labels.sum() / (len(labels) - labels.sum()))
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "offset": [float(offset)]})
 
-    model = sample.select("text", "label").coalesce(1).mapInArrow(train, "weights binary, offset double").first()
-    return np.frombuffer(model["weights"], np.float32), model["offset"]
+    ordered = sample.repartition(1).sortWithinPartitions("doc_id").select("text", "label")
+    model = ordered.mapInArrow(train, "weights binary, offset double").first()
+    return (np.frombuffer(model["weights"], np.float32), model["offset"]) if model else (np.zeros(BUCKETS, np.float32), -20.0)
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """``(doc_id, score, predicted)`` of every row of ``docs``, read to its end.
+def toxicity(model: tuple[np.ndarray, float], text: Column | str) -> Column:
+    """``struct<score, predicted>`` of a text, read to its end; only the text goes through Python.
 
     ``score`` is the probability of being toxic, ``predicted`` 1 from 0.5 on.  A null or
-    empty text has no n-grams and gets the score of an empty bag.  Repeated rows are scored
-    one by one, and other columns are ignored.
+    empty text has no n-grams and gets the score of an empty bag.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    held = SparkSession.active().sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(texts: pa.Array) -> pa.Array:
         weights, offset = held.value
-        for b in batches:
-            logits = bag_means(*flat_text(b.column(1)), weights) + offset
-            scores = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
-                ["doc_id", "score", "predicted"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, predicted int")
+        logits = bag_means(*flat_text(texts), weights) + offset
+        scores = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
+        return pa.StructArray.from_arrays([pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["score", "predicted"])
+
+    return F.arrow_udf(score, "score double, predicted int")(text)
+
+
+def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+    """``(doc_id, score, predicted)`` of every row of ``docs``; see :func:`toxicity`.
+
+    Repeated rows are scored one by one, and other columns are ignored.
+    """
+    return docs.select("doc_id", toxicity(model, "text").alias("found")).select("doc_id", "found.*")

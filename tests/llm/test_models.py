@@ -38,7 +38,7 @@ def _accuracy(scores, labelled, column: str) -> float:
 
 
 def test_toxicity(labelled):
-    model = fit(labelled.where("doc_id < 600").select("doc_id", "text", F.col("toxic").alias("label")))
+    model = fit(labelled, labelled.where("doc_id < 600").select("doc_id", F.col("toxic").alias("label")))
     scores = score_toxicity(labelled, model)
     assert _accuracy(scores, labelled, "toxic") > 0.9
     assert scores.where("score BETWEEN 0 AND 1").count() == 902
@@ -46,8 +46,10 @@ def test_toxicity(labelled):
 
 
 def test_toxicity_without_labels(labelled):
-    model = fit(labelled.where("doc_id >= 900").select("doc_id", "text", F.col("toxic").alias("label")))
+    model = fit(labelled, labelled.where("doc_id >= 900").select("doc_id", F.col("toxic").alias("label")))
     assert score_toxicity(labelled, model).where("predicted = 1").count() == 0
+    labels = labelled.select((F.col("doc_id") + 5000).alias("doc_id"), F.col("toxic").alias("label"))
+    assert score_toxicity(labelled, fit(labelled, labels)).where("predicted = 1").count() == 0
 
 
 def test_quality(labelled):

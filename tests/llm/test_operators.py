@@ -192,6 +192,27 @@ def test_byte_bpe(docs, rows):
             assert byte_bpe.encode(encoding, text, 5) == encoding.encode_ordinary(text)
 
 
+def test_byte_bpe_of_long_blanks():
+    """Long white space is merged apart from the split pattern, with the same ids."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding = byte_bpe.load_encoding(ranks)
+    for blank in (" ", "\n", " \n\t", "\u3000 "):
+        text = blank * 3_000_000 + "word" + blank * 5 + "!"
+        assert encoding.decode(byte_bpe.encode(encoding, text)) == text
+        for text in (f"a{blank * 60_000}word", f"a.{blank * 60_000}", f"{blank * 60_000}{blank[0]}1 b", blank * 60_000):
+            assert byte_bpe.encode(encoding, text) == encoding.encode_ordinary(text)
+
+
+def test_passages_of_regular_long_words(spark):
+    """Two words of 0 and 1 in Thue-Morse order and its complement, which weak hashes take for equal."""
+    word = "".join(str(i.bit_count() % 2) for i in range(1024))
+    other = word.translate({48: "1", 49: "0"})
+    rest = " ".join(f"w{i}" for i in range(49))
+    docs = spark.createDataFrame([(1, f"{word} {rest}"), (2, f"{other} {rest}"), (3, f"{word} {rest}")], "doc_id long, text string")
+    got = substring_dedup.remove_repeated_passages(docs).select("row.doc_id", "n_removed")
+    assert {tuple(r) for r in got.collect()} == {(1, 0), (2, 0), (3, 50)}
+
+
 def test_packing(docs, nothing, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain, want = Tokenizer.from_file(path), {}
