@@ -1,10 +1,11 @@
 """Cleaning a corpus end to end: filter, deduplicate three ways, and pack for training.
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, tables_dir)``, works on all
-rows that the one before kept, and returns the documents it keeps; the last returns the
-packed sequences.
+rows that the one before kept, and returns the documents it keeps, with the columns of its
+input; the last returns the packed sequences.
 
-Deduplication tells rows apart by ``row_key``, not by ``doc_id``, which a table may repeat.
+Deduplication tells rows apart by a key of their own, not by ``doc_id``, which a table may
+repeat.  ``docs`` must be a written table, so that its rows are read in the same order again.
 """
 
 from __future__ import annotations
@@ -17,54 +18,48 @@ from curatio.llm.packing import pack_documents
 from curatio.llm.queries import tokenizer_path, toxicity_model
 from curatio.llm.simhash import near_duplicate_groups
 from curatio.llm.substring_dedup import remove_repeated_passages
-from curatio.llm.toxicity import score_toxicity
+from curatio.llm.toxicity import toxicity
 from curatio.operators.lookup import sized_broadcast
 from curatio.sources.tables import read_table
 from curatio.workspace import fresh_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose key is a ``doc_id`` in ``dropped``."""
-    keys = dropped.select(F.col("doc_id").alias("row_key"))
-    return docs.join(keys, "row_key", "left_anti").select(docs.columns)
-
-
-def _by_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row's key as its ``doc_id``."""
-    return docs.withColumn("doc_id", F.col("row_key"))
-
-
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Turn ``row_key`` from a row's place in a written table into a key in the order of ``doc_id``.
+    """``(doc_id, text, original)``: every row under a key of its own in place of its ``doc_id``.
 
     The first row of each ``doc_id`` has that id as its key.  Rows that repeat one or have
-    none come after all others.
+    none come after all others.  ``original`` is the whole row.
     """
-    places = docs.select("doc_id", "row_key")
-    first = places.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("row_key").alias("row_key"))
-    more = places.join(first.select("row_key"), "row_key", "left_anti").select("row_key", F.lit(True).alias("more"))
+    rows = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text", F.struct("*").alias("original"))
+    places = rows.select("doc_id", "place")
+    first = places.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("place").alias("place"))
+    more = places.join(first.select("place"), "place", "left_anti").select("place", F.lit(True).alias("more"))
     last = places.agg(F.max("doc_id")).first()[0] or 0
-    key = F.when(F.col("more"), F.col("row_key") + F.lit(last + 1)).otherwise(F.col("doc_id"))
-    return docs.join(sized_broadcast(more), "row_key", "left").withColumn("row_key", key).select(docs.columns)
+    key = F.when(F.col("more"), F.col("place") + F.lit(last + 1)).otherwise(F.col("doc_id"))
+    return rows.join(sized_broadcast(more), "place", "left").select(key.alias("doc_id"), "text", "original")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The original rows but for those whose key is in ``dropped``."""
+    return rows.join(dropped.select("doc_id"), "doc_id", "left_anti").select("original.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that the toxicity model doesn't reject, and note each row's place."""
+    """Keep the documents that the toxicity model doesn't reject."""
     model = toxicity_model(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    rows = docs.select(F.struct("*").alias("doc_id"), "text")  # the whole row passes through in place of an id
-    kept = score_toxicity(rows, model).where("predicted = 0").select("doc_id.*")
-    return kept.withColumn("row_key", F.monotonically_increasing_id())
+    return docs.where(toxicity(model, "text")["predicted"] == 0)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text.  ``docs`` is a written table with each row's place."""
-    docs = with_row_keys(docs)
-    return _without(docs, find_copies(_by_key(docs)).where("NOT kept"))
+    """Keep one document of each text."""
+    rows = with_row_keys(docs)
+    return _without(rows, find_copies(rows).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return _without(docs, near_duplicate_groups(_by_key(docs)).where("doc_id != component_id"))
+    rows = with_row_keys(docs)
+    return _without(rows, near_duplicate_groups(rows).where("doc_id != component_id"))
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -73,14 +68,12 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     Texts that lose nothing stay as they are, white space included; a document left without
     any words is dropped.
     """
-    cut = remove_repeated_passages(_by_key(docs.withColumn("own_id", F.col("doc_id")))).where("n_removed = 0 OR n_removed < n_words")
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept_text"))
-    columns = {c: F.col("row").getField(c) for c in docs.columns if c != "row_key"}
-    columns |= {"doc_id": F.col("row.own_id"), "text": text}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col("n_removed") == 0, columns["n_chars"]).otherwise(
-            F.length("kept_text")).cast(docs.schema["n_chars"].dataType)
-    return cut.select(*(column.alias(name) for name, column in columns.items()))
+    cut = remove_repeated_passages(with_row_keys(docs)).where("n_removed = 0 OR n_removed < n_words")
+    columns = {c: F.col("row.original").getField(c) for c in docs.columns}
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    return cut.select(*(
+        F.when(F.col("n_removed") > 0, changed[c].cast(docs.schema[c].dataType)).otherwise(own).alias(c) if c in changed
+        else own.alias(c) for c, own in columns.items()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
