@@ -1,11 +1,12 @@
-"""Rebuild the tool, repository and dataset dimensions in dependency order, skipping
-tasks whose inputs have not changed since they last finished.
-
-Each finished task records a fingerprint of its input files (paths, sizes and
-modification times, read from Spark's file metadata, never from the data itself) in a
-small ledger under the catalog root.  A task reruns when its fingerprint differs, when
-its table is missing, or when it never finished, so after a stop only the unfinished
-tasks are redone.
+"""Run loads in order, skipping those whose inputs have not changed since they last finished.
+
+Two builds are defined: the tool, repository and dataset dimensions, and the featured
+schedules with the development tables.  A journal under the catalog root records each task
+before and after its load, with a fingerprint of its input files (paths, sizes and
+modification times, read from Spark's file metadata, never from the data itself) and the
+batch it writes.  A task runs again when its fingerprint differs, when its table is missing,
+or when it never finished.  A task that was stopped uses its batch again, so tables that are
+appended to hold no row twice.
 """
 
 from __future__ import annotations
@@ -17,17 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.plans import dimensions as dims
+from curatio.plans import loads, schedules
 from curatio.plans.actions import run_together
 from curatio.sources.catalog import Catalog
+from curatio.sources.journal import Journal
 from curatio.sources.tables import read_table
 from curatio.sources.tsv import scan_tsv, write_tsv
 
 
+def _reload(catalog: Catalog, rows: DataFrame, table: str, batch_id: int) -> None:
+    catalog.reload(rows, table)
+
+
+def _replace(catalog: Catalog, rows: DataFrame, table: str, batch_id: int) -> None:
+    catalog.replace(rows, table)
+
+
 @dataclass
 class Task:
     name: str  # table written
     inputs: list[str]  # input tables
     build: Callable[[Callable[[str], DataFrame], str], DataFrame]  # (read, scratch dir) -> rows
+    load: Callable[[Catalog, DataFrame, str, int], None] = _reload
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
@@ -68,52 +80,61 @@ TASKS = [
     Task("repository", ["repository_pages"], lambda read, _: dims.repositories_from_pages(read("repository_pages"))),
     Task("dataset", ["analysis_uploads", "geo_search", "geo_summary", "api_pages"], _build_datasets),
 ]
-"""The build, in dependency order."""
+"""The dimensions, in dependency order."""
+
 
-LEDGER = "_ledger"
+def _schedule(stem: str, draw: Callable[[Callable[[str], DataFrame]], DataFrame]) -> Callable[..., DataFrame]:
+    """Draw a schedule, stage it as a file and read it back."""
 
+    def build(read: Callable[[str], DataFrame], scratch: str) -> DataFrame:
+        drawn = draw(read)
+        return loads.read_schedule(drawn.sparkSession, loads.stage_schedules({stem: drawn}, scratch)[stem])
 
-def _ledger_path(catalog: Catalog, task: str) -> str:
-    return f"{catalog.root}/{LEDGER}/{task}"
+    return build
 
 
-def _finished_fingerprint(spark: SparkSession, catalog: Catalog, task: str) -> str | None:
-    if not catalog.exists(task):
-        return None
-    try:
-        rows = spark.read.json(_ledger_path(catalog, task)).collect()
-    except Exception:
-        return None
-    return rows[0]["fingerprint"] if rows else None
+FEATURED_TASKS = [
+    Task("featured_analysis", ["analysis_catalog"],
+         _schedule("featured-analysis", lambda read: schedules.featured_analyses(read("analysis_catalog"))), Catalog.append),
+    Task("featured_dataset", ["analysis_catalog", "dataset_catalog"],
+         _schedule("featured-dataset", lambda read: schedules.featured_datasets(read("analysis_catalog"), read("dataset_catalog"))),
+         Catalog.append),
+    Task("featured_tool", ["analysis_catalog"],
+         _schedule("featured-tool", lambda read: schedules.featured_tools(read("analysis_catalog"))), Catalog.append),
+    Task("processed_dataset", ["processed_uploads"], lambda read, _: read("processed_uploads"), Catalog.append),
+    Task("script", ["script_sheet"], lambda read, _: loads.number_scripts(read("script_sheet")), _replace),
+]
+"""The featured schedules, then the development tables."""
 
 
-def build_catalog(spark: SparkSession, tables_dir: str, catalog: Catalog, stop_after: int | None = None) -> DataFrame:
+def build_catalog(spark: SparkSession, tables_dir: str, catalog: Catalog, stop_after: int | None = None,
+                  tasks: list[Task] = TASKS) -> DataFrame:
     """Run the tasks that are out of date; return (table_name, n_rows) per table.
 
     ``stop_after`` ends the run after that many tasks have run, leaving the rest
     unfinished, as an interrupted run would.
     """
+    journal = Journal(spark, f"{catalog.root}/_journal/build")
     ran = 0
-    for task in TASKS:
+    for task in tasks:
         fingerprint = input_fingerprint(spark, tables_dir, task.inputs)
-        if _finished_fingerprint(spark, catalog, task.name) == fingerprint:
+        last = next((r for r in reversed(journal.records()) if r["task"] == task.name), {"finished": True, "batch": 0, "fingerprint": None})
+        if last["finished"] and last["fingerprint"] == fingerprint and catalog.exists(task.name):
             continue
         if stop_after is not None and ran >= stop_after:
             break
-        scratch = f"{catalog.root}/_scratch/{task.name}"
-        rows = task.build(lambda n: read_table(spark, tables_dir, n), scratch)
-        catalog.reload(rows, task.name)
-        # Recorded only once the table is fully written.
-        spark.range(1).select(
-            F.lit(task.name).alias("task"), F.lit(fingerprint).alias("fingerprint"),
-            F.current_timestamp().alias("finished_at"),
-        ).coalesce(1).write.mode("overwrite").json(_ledger_path(catalog, task.name))
+        batch = last["batch"] + 1 if last["finished"] else last["batch"]
+        journal.add(task=task.name, fingerprint=fingerprint, batch=batch, finished=False)
+        # Each run stages in a folder of its own, so it never reads what a stopped one left.
+        rows = task.build(lambda n: read_table(spark, tables_dir, n), f"{catalog.root}/_scratch/{task.name}-{journal.records()[-1]['n']}")
+        task.load(catalog, rows, task.name, batch)
+        journal.add(task=task.name, fingerprint=fingerprint, batch=batch, finished=True)
         ran += 1
     counts = [
         catalog.read(t.name).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(t.name).alias("table_name"), "n_rows"
         )
-        for t in TASKS
+        for t in tasks
         if catalog.exists(t.name)
     ]
     out = counts[0]

@@ -46,6 +46,9 @@ ANALYSIS_TEXT = [
     "canned_analysis_preview_url",
 ]
 
+LINEAGE_TABLE = "ingest_lineage"
+"""Catalog table linking each published analysis to its upload row and file."""
+
 CHANGE_TABLES = ["new_datasets", "analyses", "metadata", "new_terms"]
 
 
@@ -159,6 +162,23 @@ class Catalogued:
     geo_summary: DataFrame
 
 
+def catalog_state(catalog: Catalog, geo_search: DataFrame, geo_summary: DataFrame,
+                  without_batch: int | None = None) -> Catalogued:
+    """The catalog as an ingest should see it; a replayed batch leaves out its own rows.
+
+    Removed analyses stay in, since only their ids are looked at and none is given again.
+    """
+    return Catalogued(
+        tool_sheet=catalog.read("tool").select("id", F.col("tool_name").alias("name")),
+        datasets=catalog.read("dataset", without_batch=without_batch),
+        analyses=catalog.read("canned_analysis", without_batch=without_batch, with_retired=True),
+        terms=catalog.read("term", without_batch=without_batch),
+        repositories=catalog.read("repository"),
+        geo_search=geo_search,
+        geo_summary=geo_summary,
+    )
+
+
 @dataclass
 class ChangeSet:
     rejected_files: DataFrame
@@ -358,27 +378,76 @@ def read_staged(spark: SparkSession, staged_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{staged_dir}/{name}")
 
 
+PUBLISH_STEPS = [
+    {"dataset": "new_datasets", "term": "new_terms"},
+    {"canned_analysis": "analyses", LINEAGE_TABLE: "lineage"},
+    {"canned_analysis_metadata": "metadata"},
+]
+"""Catalog table -> staged table, in the order of publishing: parents before children."""
+
+PUBLISHED_TABLES = [table for step in PUBLISH_STEPS for table in step]
+
+
+def append_staged(catalog: Catalog, staged_dir: str, batch_id: int, written: set[str] = frozenset()) -> None:
+    """Append the staged tables that aren't ``written`` yet, and note each step once it is done."""
+    for step in PUBLISH_STEPS:
+        todo = {table: name for table, name in step.items() if table not in written}
+        if not todo:
+            continue
+        run_together([
+            (lambda table=table, name=name: catalog.append(read_staged(catalog.spark, staged_dir, name), table, batch_id))
+            for table, name in todo.items()
+        ])
+        if step is not PUBLISH_STEPS[-1]:
+            catalog.journal.add(event="written", batch=batch_id, tables=list(todo))
+
+
 def publish_change_set(
     spark: SparkSession, catalog: Catalog, staged_dir: str, batch_id: int, commit: bool = True
 ) -> bool:
     """Append the staged change set to the catalog as batch ``batch_id``.
 
-    Datasets and terms go first, then analyses, then metadata, so no published child
-    ever points at an unpublished parent.  With ``commit`` false nothing is written.
-    Publishing the same batch again replaces that batch's rows in every table.
+    Datasets and terms go first, then analyses, then metadata.  Readers see the batch once all
+    of it is written; after a stop, :func:`recover_publishes` finishes it.  With ``commit``
+    false nothing is written.  Publishing the same batch again replaces that batch's rows in
+    every table.
     """
     if not commit:
         return False
-    staged = {name: read_staged(spark, staged_dir, name) for name in CHANGE_TABLES}
-    run_together([
-        lambda: catalog.append(staged["new_datasets"], "dataset", batch_id),
-        lambda: catalog.append(staged["new_terms"], "term", batch_id),
-    ])
-    catalog.append(staged["analyses"].drop("src_ord"), "canned_analysis", batch_id)
-    catalog.append(staged["metadata"], "canned_analysis_metadata", batch_id)
+    if isinstance(catalog, Catalog):
+        catalog.begin(batch_id, PUBLISHED_TABLES, staged=staged_dir)
+        append_staged(catalog, staged_dir, batch_id)
+        catalog.finish([batch_id])
+    else:
+        # A SQL database has no journal; its readers see each table as soon as it is written.
+        for step in PUBLISH_STEPS:
+            for table, name in step.items():
+                if table != LINEAGE_TABLE:
+                    catalog.append(read_staged(spark, staged_dir, name), table, batch_id)
     return True
 
 
+def recover_publishes(catalog: Catalog) -> list[int]:
+    """Finish every publish that stopped half-way, from what it had staged; returns their batches.
+
+    Tables that were fully written are left as they are; the one that was being written is
+    replaced.  Run it before the next ingest, which would otherwise number its rows without
+    those still to come.
+    """
+    open_publishes: dict[int, tuple[str, set[str]]] = {}
+    for r in catalog.journal.records():
+        if r["event"] == "begin" and r.get("staged"):
+            open_publishes[r["batch"]] = (r["staged"], set())
+        elif r["event"] == "written" and r["batch"] in open_publishes:
+            open_publishes[r["batch"]][1].update(r["tables"])
+        elif r["event"] == "finish":
+            open_publishes = {b: o for b, o in open_publishes.items() if b not in r["batches"]}
+    for batch_id, (staged_dir, written) in open_publishes.items():
+        append_staged(catalog, staged_dir, batch_id, written)
+        catalog.finish([batch_id])
+    return list(open_publishes)
+
+
 # ---------------------------------------------------------------- load report
 
 REPORT_COLUMNS = [

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from curatio.functions.text import stem_from_path
 from curatio.operators.numbering import assign_ids
 from curatio.plans.actions import run_together
 from curatio.plans.schedules import FEATURED_ANALYSES_SQL, FEATURED_DATASETS_SQL, FEATURED_TOOLS_SQL
@@ -61,29 +60,27 @@ def stage_schedules(schedules: dict[str, DataFrame], staged_dir: str) -> dict[st
     return paths
 
 
+def read_schedule(spark: SparkSession, path: str) -> DataFrame:
+    """A staged schedule with types given by its column names."""
+    return scan_tsv(spark, path, schema=typed_by_name(scan_tsv(spark, path).columns))
+
+
 def load_featured(spark: SparkSession, catalog: Catalog, paths: dict[str, str], batch_id: int) -> DataFrame:
-    """Read each staged schedule with types given by column names and append it to the
-    table its file stem names ('-' read as '_').  Returns one row per schedule row:
-    table_name, fk, start_day and end_day (null for daily schedules)."""
-    out = []
-    appends = []
-    for stem, path in paths.items():
-        header = scan_tsv(spark, path).columns
-        df = scan_tsv(spark, path, schema=typed_by_name(header), with_file=True)
-        table = stem.replace("-", "_")
-        appends.append(lambda df=df, table=table: catalog.append(df.drop("source_path"), table, batch_id))
-        fk = [c for c in header if "fk" in c][0]
-        start = "day" if "day" in header else "start_day"
-        end = F.col("end_day") if "end_day" in header else F.lit(None).cast("date")
-        # The table name comes from each row's own file, as the loader names tables.
-        name = stem_from_path(F.regexp_replace(F.col("source_path"), r"/part-[^/]*$", ""))
-        out.append(df.select(name.alias("table_name"), F.col(fk).alias("fk"), F.col(start).alias("start_day"),
-                             end.alias("end_day")))
+    """Append each staged schedule to the table its file stem names ('-' read as '_').
+
+    Returns what the tables then hold: table_name, fk, start_day and end_day (null for daily
+    schedules)."""
+    tables = {stem.replace("-", "_"): read_schedule(spark, path) for stem, path in paths.items()}
     # The tables are independent; append them side by side.
-    run_together(appends)
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
+    run_together([lambda df=df, table=table: catalog.append(df, table, batch_id) for table, df in tables.items()])
+    result = None
+    for table, df in tables.items():
+        fk = next(c for c in df.columns if "fk" in c)
+        start = "day" if "day" in df.columns else "start_day"
+        end = F.col("end_day") if "end_day" in df.columns else F.lit(None).cast("date")
+        rows = catalog.read(table).select(F.lit(table).alias("table_name"), F.col(fk).alias("fk"), F.col(start).alias("start_day"),
+                                          end.alias("end_day"))
+        result = rows if result is None else result.unionByName(rows)
     return result
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curatio.plans import build as build_plan
 from curatio.plans import dimensions as dims
-from curatio.plans import ingest, loads, reports, schedules
+from curatio.plans import ingest, loads, maintenance, reports, schedules
 from curatio.plans.actions import run_together
 from curatio.sources.catalog import Catalog
 from curatio.sources.responses import parsed_search, parsed_summary
@@ -225,8 +225,9 @@ def ingest_new_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entity-attribute-value rows of the accepted uploads' metadata."""
-    return ingest.read_staged(spark, _staged_ingest(spark, tables_dir), "metadata")
+    """Entity-attribute-value rows of the accepted uploads' metadata, published after their
+    analyses and terms."""
+    return _publish(spark, tables_dir, True, times=1).read("canned_analysis_metadata")
 
 
 def ingest_terms_keep_case(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,23 +268,11 @@ def seed_catalog(spark: SparkSession, src: Inputs) -> Catalog:
     return catalog
 
 
-def catalogued_from(catalog: Catalog, src: Inputs, without_batch: int | None = None) -> ingest.Catalogued:
-    """The catalog's current state, optionally leaving out one batch (for replays)."""
-    return ingest.Catalogued(
-        tool_sheet=catalog.read("tool").select("id", F.col("tool_name").alias("name")),
-        datasets=catalog.read("dataset", without_batch=without_batch),
-        analyses=catalog.read("canned_analysis", without_batch=without_batch),
-        terms=catalog.read("term", without_batch=without_batch),
-        repositories=catalog.read("repository"),
-        geo_search=src.geo_search,
-        geo_summary=src.geo_summary,
-    )
-
-
 def _publish(spark: SparkSession, tables_dir: str, commit: bool, times: int, batch_id: int = 1) -> Catalog:
     src = Inputs(spark, tables_dir)
     catalog = seed_catalog(spark, src)
-    changes = ingest.build_change_set(src.analysis_uploads, catalogued_from(catalog, src, batch_id))
+    changes = ingest.build_change_set(
+        src.analysis_uploads, ingest.catalog_state(catalog, src.geo_search, src.geo_summary, batch_id))
     staged = fresh_dir(spark, "ingest")
     ingest.stage_change_set(changes, staged)
     for _ in range(times):
@@ -407,3 +396,45 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = Catalog(spark, fresh_dir(spark, "catalog"))
     build_plan.build_catalog(spark, tables_dir, catalog)
     return build_plan.build_catalog(spark, tables_dir, catalog)
+
+
+def build_featured_and_dev_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the featured schedules and the development tables into an empty catalog, then run
+    again to show that nothing is appended twice when inputs are unchanged."""
+    catalog = Catalog(spark, fresh_dir(spark, "dev-catalog"))
+    build_plan.build_catalog(spark, tables_dir, catalog, tasks=build_plan.FEATURED_TASKS)
+    return build_plan.build_catalog(spark, tables_dir, catalog, tasks=build_plan.FEATURED_TASKS)
+
+
+# ---------------------------------------------------------------- upkeep
+
+
+def reload_datasets_keeping_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the dataset table of a catalog in use and move its analyses to the new ids."""
+    src = Inputs(spark, tables_dir)
+    catalog = Catalog(spark, fresh_dir(spark, "catalog"))
+    run_together([lambda: catalog.reload(src.dataset_catalog, "dataset"),
+                  lambda: catalog.reload(src.analysis_catalog, "canned_analysis")])
+    maintenance.reload_datasets(catalog, dims.number_datasets(_merged(spark, src)))
+    return catalog.read("canned_analysis")
+
+
+def refresh_dataset_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring all catalogued GEO datasets up to date with their latest stored responses."""
+    src = Inputs(spark, tables_dir)
+    catalog = Catalog(spark, fresh_dir(spark, "catalog"))
+    catalog.reload(src.dataset_catalog, "dataset")
+    maintenance.refresh_annotations(catalog, src.geo_search, src.geo_summary)
+    return catalog.read("dataset")
+
+
+def merge_duplicate_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove analyses loaded more than once from the published catalog; return what was merged."""
+    return maintenance.merge_duplicates(_publish(spark, tables_dir, True, times=1))
+
+
+def export_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the published catalog as JSON lines, one document per analysis, and read them back."""
+    path = fresh_dir(spark, "search-documents")
+    maintenance.search_documents(_publish(spark, tables_dir, True, times=1)).write.json(path)
+    return spark.read.schema(maintenance.SEARCH_DOCUMENT).json(path)

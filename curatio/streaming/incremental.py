@@ -43,23 +43,6 @@ UPLOAD_FILE_SCHEMA = StructType(
 ARRIVAL_ORDER = ["received_at", "source_file", "src_ord"]
 """Analysis ids follow arrival: landing time, then file, then row order."""
 
-LINEAGE_TABLE = "ingest_lineage"
-"""Catalog table linking each published analysis to its upload row and file."""
-
-
-def catalog_state(catalog: Catalog, geo_search: DataFrame, geo_summary: DataFrame,
-                  without_batch: int | None) -> ingest.Catalogued:
-    """The catalog as a batch should see it: everything except that batch's own rows."""
-    return ingest.Catalogued(
-        tool_sheet=catalog.read("tool").select("id", F.col("tool_name").alias("name")),
-        datasets=catalog.read("dataset", without_batch=without_batch),
-        analyses=catalog.read("canned_analysis", without_batch=without_batch),
-        terms=catalog.read("term", without_batch=without_batch),
-        repositories=catalog.read("repository"),
-        geo_search=geo_search,
-        geo_summary=geo_summary,
-    )
-
 
 def batch_publisher(
     catalog: Catalog, geo_search: DataFrame, geo_summary: DataFrame, staging_root: str, first_batch_id: int = 1
@@ -73,12 +56,11 @@ def batch_publisher(
         try:
             if rows.isEmpty():
                 return
-            state = catalog_state(catalog, geo_search, geo_summary, without_batch=batch_id)
+            state = ingest.catalog_state(catalog, geo_search, geo_summary, without_batch=batch_id)
             changes = ingest.build_change_set(rows, state, order=ARRIVAL_ORDER)
             staged = f"{staging_root}/batch-{batch_id}"
             ingest.stage_change_set(changes, staged, review=False)
             ingest.publish_change_set(spark, catalog, staged, batch_id)
-            catalog.append(spark.read.parquet(f"{staged}/lineage"), LINEAGE_TABLE, batch_id)
         finally:
             rows.unpersist()
 
@@ -115,7 +97,7 @@ def start_file_ingest(
 
 def ingested_rows(catalog: Catalog) -> DataFrame:
     """Every analysis the stream has published, with the upload row it came from."""
-    lineage = catalog.read(LINEAGE_TABLE)
+    lineage = catalog.read(ingest.LINEAGE_TABLE)
     analyses = catalog.read("canned_analysis")
     return lineage.join(analyses, "id").select(
         F.col("src_ord").cast("long"),

@@ -118,3 +118,16 @@ def test_orphans_keep_their_rule(spark):
     analyses = spark.createDataFrame([(1, 1, 1), (2, 9, 1), (3, 1, 9)], "id long, dataset_fk long, tool_fk long")
     ids = spark.createDataFrame([(1,), (1,)], "id long")
     assert {r["id"] for r in orphan_analyses(analyses, ids, ids).collect()} == {2, 3}
+
+
+def test_api_values_as_written(spark):
+    """A made-up response: numbers keep their digits, and a string that looks like an object is none."""
+    body = r'''{"results": {"documents": [
+        {"a": 1.50, "b": 1e5, "c": [1, 2.50, "3.10", {"x": -0.0}], "d": "5.50 \"q\" é"},
+        "{\"a\": \"x\"}", 7, null, ["a"], {"a": null, "b": true, "c": "", "d": "{1.0}"}]}}'''
+    rows = flatten_documents(spark.createDataFrame([(1, body), (2, "{"), (3, None)], "response_id long, body string"),
+                             {c: c for c in "abcd"}).collect()
+    none = ("-",) * 4
+    assert [tuple(r)[1:] for r in sorted(rows)] == [
+        (0, "1.50", "1e5", '[1,2.50,"3.10",{"x":-0.0}]', '5.50 "q" é'), (1, *none), (2, *none), (3, *none), (4, *none),
+        (5, None, "true", "", "{1.0}")]
