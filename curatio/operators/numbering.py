@@ -3,9 +3,9 @@
 ``row_number()`` over an unpartitioned window moves every row into one task, and
 ``monotonically_increasing_id()`` leaves gaps.  Instead the rows are range-partitioned on
 the order, sorted inside each partition, and tagged with their partition and position.
-That tagged frame is checkpointed to the shared checkpoint folder, because range bounds
-come from a sample and must not change between the two reads that follow.  A tiny
-aggregate then turns per-partition counts into offsets.
+That tagged frame is written to the shared folder, because range bounds come from a sample
+and must not change between the two reads that follow, of which the first needs one column
+only.  A tiny aggregate then turns per-partition counts into offsets.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curatio.workspace import checkpoint_root
+from curatio.workspace import materialize
 
 _PART = "__part"
 _POS = "__pos"
@@ -36,16 +36,14 @@ def assign_ids(
     The order should be unique; ties receive distinct ids in an unspecified order.
     ``offset`` may be a literal or a column that is constant over the frame.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(parts, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
-        .checkpoint(eager=True)
+        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)),
+        "numbered",
     )
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
     # One row per partition: a window without partitioning is harmless here.

@@ -109,7 +109,9 @@ def _resolve_responses(accessions: DataFrame, geo_search: DataFrame, geo_summary
         parsed["parsed"].alias("search_parsed"),
         F.lit(True).alias("has_search"),
     )
-    summary = latest_per_key(geo_summary.select("geo_id", "response_id", "fetched_at", "xml"), "geo_id")
+    # Only summaries that a search leads to are shuffled with their text.
+    led_to = geo_summary.join(search.select("geo_id").where("geo_id IS NOT NULL"), "geo_id", "left_semi")
+    summary = latest_per_key(led_to.select("geo_id", "response_id", "fetched_at", "xml"), "geo_id")
     summary = summary.select(F.col("geo_id").alias("summary_id"), F.col("xml").alias("summary_xml"))
     found = F.col("geo_id").isNotNull()
     spread = F.when(found, F.col("geo_id")).otherwise(F.col("dataset_accession"))

@@ -124,7 +124,7 @@ def quarantined_rows(checked: DataFrame, rejected: DataFrame) -> DataFrame:
     """Complete rows of rejected files, each with its own reasons."""
     files = sized_broadcast(rejected.select("source_file"))
     return checked.join(files, "source_file", "left_semi").select(
-        *[c for c in checked.columns if c not in ("tool_fk", "metadata_ok")],
+        *[c for c in checked.columns if c not in ("tool_fk", "metadata_ok", "pairs")],
         F.col("tool_fk").isNull().alias("unknown_tool"),
         (~F.col("metadata_ok")).alias("bad_metadata"),
     )
@@ -212,11 +212,11 @@ def register_datasets(accepted: DataFrame, cat: Catalogued) -> tuple[DataFrame,
                                  out_id="dataset_fk")
     used = accepted.select("dataset_accession").distinct()
     unseen = used.join(existing, "dataset_accession", "left_anti")
-    annotated = annotate_geo(unseen, cat.geo_search, cat.geo_summary)
     start = scalar(cat.datasets, F.max("id"))
     geo_repo = geo_repository_id(cat.repositories)
-    numbered = assign_ids(annotated, ["dataset_accession"], offset=start)
-    new_datasets = numbered.select(
+    # Only names are numbered; the annotation runs once, when the new rows are written.
+    numbered = assign_ids(unseen, ["dataset_accession"], offset=start)
+    new_datasets = annotate_geo(numbered, cat.geo_search, cat.geo_summary).join(numbered, "dataset_accession").select(
         F.col("id").cast("long").alias("id"),
         "dataset_accession",
         "dataset_title",
@@ -225,7 +225,7 @@ def register_datasets(accepted: DataFrame, cat: Catalogued) -> tuple[DataFrame,
         F.when(is_geo("dataset_accession"), F.lit(geo_repo)).cast("long").alias("repository_fk"),
         F.lit(None).cast("date").alias("date"),
     )
-    keys = existing.unionByName(new_datasets.select("dataset_accession", F.col("id").alias("dataset_fk")))
+    keys = existing.unionByName(numbered.select("dataset_accession", F.col("id").alias("dataset_fk")))
     return new_datasets, keys
 
 
@@ -257,22 +257,20 @@ def analysis_rows(numbered: DataFrame, dataset_keys: DataFrame) -> DataFrame:
     )
 
 
-def metadata_rows(numbered: DataFrame, lower_keys: bool = True) -> DataFrame:
+def metadata_rows(numbered: DataFrame) -> DataFrame:
     """``(canned_analysis_fk, name, value)``: one row per distinct term name per analysis."""
-    return numbered.select(
-        F.col("id").alias("canned_analysis_fk"),
-        F.explode(metadata_pairs("metadata", lower_keys)).alias("p"),
-    ).select("canned_analysis_fk", "p.name", "p.value")
+    return numbered.select(F.col("id").alias("canned_analysis_fk"), F.explode("pairs").alias("p")).select(
+        "canned_analysis_fk", "p.name", "p.value")
 
 
-def register_terms(pairs: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+def register_terms(names: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New term rows for names matching no stored term, and the name -> term_fk map.
 
     Stored names match lower-cased.  New ids continue after the largest term id, in
     code-point order of name, with a blank description.
     """
     existing = lowest_id_per_key(terms, lower_name("term_name"), key_name="name", out_id="term_fk")
-    unknown = pairs.select("name").distinct().join(existing, "name", "left_anti")
+    unknown = names.select("name").distinct().join(existing, "name", "left_anti")
     start = scalar(terms, F.max("id"))
     new_terms = assign_ids(unknown, ["name"], offset=start).select(
         F.col("id").cast("long").alias("id"),
@@ -313,17 +311,19 @@ def build_change_set(
     """
     require_columns(uploads)
     # Every later step reads the checked rows; parse the metadata and resolve tools once.
-    checked = materialize(checked_rows(uploads, cat.tool_sheet), "ingest-checked")
+    pairs = metadata_pairs("metadata", lower_keys)
+    checked = materialize(checked_rows(uploads, cat.tool_sheet).withColumn("pairs", pairs), "ingest-checked")
     rejected = materialize(rejected_files(checked), "rejected-files")
     if strict:
         require_valid_files(rejected)
     # A count of materialised Parquet comes from file footers; it bounds the accepted rows.
     shuffle_parts = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = max(shuffle_parts, -(-checked.count() // ROWS_PER_RANGE))
-    accepted = accepted_rows(checked, rejected)
+    accepted = accepted_rows(checked, rejected).drop("metadata")
     # Datasets, analysis ids and terms are registered independently; their Spark jobs
     # run side by side.  Term names need only the accepted rows, not the new ids.
-    names_only = metadata_rows(accepted.withColumn("id", F.col("src_ord")), lower_keys)
+    names_only = accepted.select(F.explode("pairs.name").alias("name"))
+
     def sized_keys(registered: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
         rows, keys = registered
         return rows, sized_broadcast(keys)
@@ -334,8 +334,7 @@ def build_change_set(
         lambda: sized_keys(register_terms(names_only, cat.terms)),
     ])
     analyses = analysis_rows(numbered, dataset_keys)
-    pairs = metadata_rows(numbered, lower_keys)
-    metadata = pairs.join(term_keys, "name", "left").select(
+    metadata = metadata_rows(numbered).join(term_keys, "name", "left").select(
         "canned_analysis_fk", F.col("term_fk").cast("long").alias("term_fk"), "value"
     )
     return ChangeSet(

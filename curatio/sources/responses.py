@@ -39,17 +39,22 @@ ITEM_MARK = "\ue000"
 
 _COMMENTS = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
 _ITEM_TAG = r"""(<Item\b(?:[^>"'/]|"[^"]*"|'[^']*')*+>)"""
+_ROOT = r"<([A-Za-z_:][^\s/>]*)"
+_BLANK_ITEM = r">\s+</Item|<!\[CDATA\["
 _ASIDES = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
 
 
 def _ends_with_root(xml: Column) -> Column:
     """Whether nothing but blanks, comments and instructions follows the root element."""
+    # Most texts end with the only closing tag of their first element, which is cheap to tell.
+    trimmed = F.rtrim(xml, F.lit(" \t\r\n"))
+    closing = F.concat(F.lit("</"), F.regexp_extract(xml, _ROOT, 1))
+    plain = F.endswith(trimmed, F.concat(closing, F.lit(">"))) & (F.position(closing, trimmed) == F.length(trimmed) - F.length(closing))
     text = F.regexp_replace(xml, _ASIDES, "")
-    root = F.regexp_extract(text, r"<([A-Za-z_:][^\s/>]*)", 1)
-    closing = F.position(F.concat(F.lit("</"), root), text)
-    rest = F.when(closing > 0, F.regexp_replace(text.substr(closing, F.length(text)), r"^</[^>]*>", "")).otherwise(
+    end = F.regexp_instr(text, F.concat(F.lit(r"</\Q"), F.regexp_extract(text, _ROOT, 1), F.lit(r"\E\s*>")))
+    rest = F.when(end > 0, F.regexp_replace(text.substr(end, F.length(text)), r"^</[^>]*>", "")).otherwise(
         F.regexp_replace(text, r"(?s)^.*?<[A-Za-z_:][^>]*/>", ""))
-    return ~rest.rlike(r"\S")
+    return F.when(plain, F.lit(True)).otherwise(~rest.rlike(r"\S"))
 
 
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -97,7 +102,9 @@ def _last_item(items: Column, name: str) -> Column:
 def summary_doc(xml: Column | str) -> Column:
     """The parsed summary document; parse once and derive fields with :func:`summary_fields`."""
     text = F.col(xml) if isinstance(xml, str) else xml
-    marked = F.regexp_replace(F.regexp_replace(text, _COMMENTS, "$1"), _ITEM_TAG, f"$1{ITEM_MARK}")
+    bare = F.when(F.contains(text, F.lit("<!--")), F.regexp_replace(text, _COMMENTS, "$1")).otherwise(text)
+    # Only blank text needs the marks.
+    marked = F.when(bare.rlike(_BLANK_ITEM), F.regexp_replace(bare, _ITEM_TAG, f"$1{ITEM_MARK}")).otherwise(bare)
     # Text after the root element is passed on as malformed; the reader would skip it.
     return F.from_xml(F.when(_ends_with_root(text), marked).otherwise(F.lit("<")), SUMMARY_SCHEMA, XML_OPTIONS)
 

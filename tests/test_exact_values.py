@@ -131,3 +131,12 @@ def test_api_values_as_written(spark):
     assert [tuple(r)[1:] for r in sorted(rows)] == [
         (0, "1.50", "1e5", '[1,2.50,"3.10",{"x":-0.0}]', '5.50 "q" é'), (1, *none), (2, *none), (3, *none), (4, *none),
         (5, None, "true", "", "{1.0}")]
+
+
+def test_root_whose_name_begins_another(spark):
+    """Made-up responses: an element's name may begin with the root's, and text after the root is an error."""
+    texts = ["<R><Rx>1</Rx><IdList><Id>5</Id></IdList></R>", "<R><IdList><Id>5</Id></IdList></R> <!-- </R> -->\n",
+             "<R><Rx>1</Rx></R>x", "<R/>", "<R></R ><R></R>", "<a.b><IdList><Id>5</Id></IdList></a.b >"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, x string").select("n", parse_search("x")).orderBy("n").collect()
+    assert [r["search"]["parsed"] for r in rows] == [True, True, False, True, False, True]
+    assert [r["search"]["first_id"] for r in rows] == ["5", "5", None, None, None, "5"]
