@@ -19,6 +19,9 @@ ROUNDS = 600
 UNIT = 8
 """Resolution of the knapsack in tokens."""
 
+RATE, STEP = 5.0, 0.1
+"""How fast a class loses weight, and the share of the scarcest class that a round supplies."""
+
 
 def price_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
     """How often each class stands in the most valuable sequence (unbounded knapsack)."""
@@ -53,14 +56,13 @@ def solve_configurations(demand: np.ndarray, sizes: np.ndarray, capacity: int, r
     """
     demand = demand.astype(float)
     supplied = np.zeros(len(demand))
-    used: dict[tuple, int] = {}
+    used: dict[tuple, float] = {}
     for _ in range(rounds):
+        # A class's price is its weight for each item asked for; the weight falls with what is supplied.
         lag = supplied / demand
-        scale = max(lag.max(), 1e-12)
-        weights = np.exp(-8 * lag / scale) if scale > 1e-12 else np.ones(len(demand))
-        # Long items are worth their size; the weights shift that towards lagging classes.
-        pattern = price_pattern(sizes * (0.5 + weights), sizes, capacity)
-        step = max(1.0, float((demand[pattern > 0] / pattern[pattern > 0]).min()) * 0.1) if pattern.any() else 1.0
+        prices = np.exp(RATE * (lag.min() - lag)) / demand
+        pattern = price_pattern(prices, sizes, capacity)
+        step = STEP * (demand[pattern > 0] / pattern[pattern > 0]).min()
         supplied += step * pattern
         key = tuple(pattern.tolist())
         used[key] = used.get(key, 0) + step
@@ -127,19 +129,16 @@ class Sequences:
             rank, count = rank + taken, count - taken
 
 
-def fill_sequences(histogram: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
-    """Place ``histogram[length]`` items of every length; returns ``(placed, number of sequences)``.
+def _fill(histogram: np.ndarray, capacity: int, least: int) -> Sequences:
+    """Deal items over ``least`` tokens by the linear program, the rest by best fit.
 
-    A row ``(length, first rank, number, first sequence, offset)`` of ``placed`` says that the
-    items of this length from the first rank on go to consecutive sequences at this offset.
-    Items over a quarter of the capacity are dealt by the linear program.  The shortest
-    place of each pattern stays open, since an item of just the right length often closes it
-    without waste.  All items left over go where they fit best, the longest first.
+    The shortest place of each pattern stays open, since an item of just the right length
+    often closes it without waste.
     """
     left, taken = histogram.astype(np.int64).copy(), np.zeros(len(histogram), np.int64)
     result = Sequences(capacity)
     long = np.flatnonzero(left)
-    long = long[(long > capacity // 4) & (long <= capacity)]
+    long = long[(long > least) & (long <= capacity)]
     if len(long):
         share = np.cumsum(left[long]) / left[long].sum()
         classes = [c for c in np.split(long, np.searchsorted(share, np.arange(1, CLASSES) / CLASSES)) if len(c)]
@@ -165,4 +164,16 @@ def fill_sequences(histogram: np.ndarray, capacity: int) -> tuple[np.ndarray, in
             result.open([draw(classes[k], count) for k in members[: max(1, len(members) - 1)]], count)
     for length in np.flatnonzero(left)[::-1]:
         result.fit(int(length), int(taken[length]), int(left[length]))
-    return np.array(result.placed, np.int64).reshape(-1, 5), result.total
+    return result
+
+
+def fill_sequences(histogram: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
+    """Place ``histogram[length]`` items of every length; returns ``(placed, number of sequences)``.
+
+    A row ``(length, first rank, number, first sequence, offset)`` of ``placed`` says that the
+    items of this length from the first rank on go to consecutive sequences at this offset.
+    The linear program deals all lengths, or only the longer ones, whose rounding costs least;
+    of these packings the one with the fewest sequences is taken.
+    """
+    best = min((_fill(histogram, capacity, least) for least in (0, capacity // 16, capacity // 4, capacity)), key=lambda s: s.total)
+    return np.array(best.placed, np.int64).reshape(-1, 5), best.total
