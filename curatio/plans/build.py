@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.plans import dimensions as dims
-from curatio.plans import loads, schedules
+from curatio.plans import ingest, loads, schedules
 from curatio.plans.actions import run_together
+from curatio.schemas import CATALOG
 from curatio.sources.catalog import Catalog
 from curatio.sources.journal import Journal
-from curatio.sources.tables import read_table
+from curatio.sources.tables import Inputs, read_table
 from curatio.sources.tsv import scan_tsv, write_tsv
 
 
@@ -141,3 +142,43 @@ def build_catalog(spark: SparkSession, tables_dir: str, catalog: Catalog, stop_a
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def bootstrap_catalog(spark: SparkSession, tables_dir: str, catalog: Catalog, batch_id: int = 1) -> None:
+    """Fill an empty catalog from the raw inputs alone.
+
+    Dimensions come first, then every accepted upload row with its terms and metadata as batch
+    ``batch_id``, then the featured schedules drawn from what was loaded.  The change set stays
+    staged under the catalog's ``_staged`` folder, where ``quarantine`` holds the rows of rejected
+    files with their reasons.  After a stop, or on inputs that haven't changed, another call gives
+    the same tables.
+    """
+    src = Inputs(spark, tables_dir)
+    build_catalog(spark, tables_dir, catalog)
+    for table in ("term", "canned_analysis", "canned_analysis_metadata"):
+        if not catalog.exists(table):
+            catalog.reload(spark.createDataFrame([], CATALOG[table]), table)
+    staged = f"{catalog.root}/_staged/{batch_id}"
+    ingest.stage_change_set(ingest.build_change_set(
+        src.analysis_uploads, ingest.catalog_state(catalog, src.geo_search, src.geo_summary, batch_id)), staged)
+    ingest.publish_change_set(spark, catalog, staged, batch_id)
+    analyses = catalog.read("canned_analysis")
+    drawn = {
+        "featured-analysis": schedules.featured_analyses(analyses),
+        "featured-dataset": schedules.featured_datasets(analyses, catalog.read("dataset")),
+        "featured-tool": schedules.featured_tools(analyses),
+    }
+    loads.load_featured(spark, catalog, loads.stage_schedules(drawn, f"{staged}/featured"), batch_id)
+
+
+def loaded_analyses(catalog: Catalog) -> DataFrame:
+    """Every analysis with the upload row it came from, its number of metadata rows and the day it is featured."""
+    uploaded = catalog.read(ingest.LINEAGE_TABLE).select("id", "src_ord")
+    metadata = catalog.read("canned_analysis_metadata").groupBy(F.col("canned_analysis_fk").alias("id")).agg(
+        F.count(F.lit(1)).alias("n_metadata"))
+    featured = catalog.read("featured_analysis").select(F.col("canned_analysis_fk").alias("id"), F.col("day").alias("featured_day"))
+    return (
+        catalog.read("canned_analysis").join(uploaded, "id", "left").join(metadata, "id", "left").join(featured, "id", "left")
+        .select("id", "src_ord", "dataset_fk", "tool_fk", *ingest.ANALYSIS_TEXT,
+                F.coalesce("n_metadata", F.lit(0)).alias("n_metadata"), "featured_day")
+    )

@@ -7,14 +7,16 @@ contradict each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curatio.functions.text import is_geo
+from curatio.functions.text import is_geo, lower_name
 from curatio.operators.lookup import lowest_id_per_key, sized_broadcast
+from curatio.operators.numbering import assign_ids
 from curatio.plans import ingest
 from curatio.plans.actions import run_together
-from curatio.plans.dimensions import annotate_geo
+from curatio.plans.dimensions import API_FIELDS, API_REPOSITORY_FK, DATASET_TEXT, LOAD_DATE, annotate_geo
+from curatio.sources.api import ABSENT, flatten_documents
 from curatio.sources.catalog import BATCH, Catalog
 from curatio.sources.tables import UPLOAD_COLUMNS
 from curatio.workspace import fresh_dir, materialize
@@ -57,9 +59,77 @@ def refresh_annotations(catalog: Catalog, geo_search: DataFrame, geo_summary: Da
         {c: F.coalesce(F.col("found")[c], F.col(c)) for c in columns})})
 
 
+def latest_api_datasets(api_pages: DataFrame) -> DataFrame:
+    """The latest document of each accession in the stored API responses.
+
+    Documents whose accession is null, blank or absent name no dataset and are left out.
+    """
+    documents = flatten_documents(api_pages, API_FIELDS, keep=("fetched_at", "response_id"))
+    named = documents.where(~F.col("dataset_accession").isin("", ABSENT))
+    return named.groupBy("dataset_accession").agg(
+        F.max_by(F.struct(*DATASET_TEXT[1:]), F.struct("fetched_at", "response_id", "position")).alias("found"))
+
+
+def sync_api_datasets(catalog: Catalog, api_pages: DataFrame) -> None:
+    """Bring the dataset table up to date with the stored API responses, without renumbering it.
+
+    Known datasets take the values that their latest document holds; GEO datasets are annotated
+    from elsewhere and stay as they are.  Unknown ones are added after the highest id ever given,
+    in order of accession.
+    """
+    datasets = catalog.read("dataset")
+    latest = materialize(latest_api_datasets(api_pages), "api-datasets")
+    known = datasets.join(sized_broadcast(latest.where(~is_geo("dataset_accession"))), "dataset_accession", "left")
+    given = {c: F.col("found")[c] for c in DATASET_TEXT[1:]}
+    updated = known.withColumns({
+        **{c: F.when(~value.isin("", ABSENT), value).otherwise(F.col(c)) for c, value in given.items()},
+        "repository_fk": F.when(F.col("found").isNotNull(), F.lit(API_REPOSITORY_FK)).otherwise(F.col("repository_fk"))})
+    unknown = latest.join(datasets.select("dataset_accession").distinct(), "dataset_accession", "left_anti")
+    highest = ingest.scalar(catalog.read("dataset", with_retired=True), F.max("id"))
+    added = assign_ids(unknown, ["dataset_accession"], offset=highest).withColumns({
+        **{c: F.nullif(value, F.lit("")) for c, value in given.items()},
+        "repository_fk": F.lit(API_REPOSITORY_FK), "date": F.lit(LOAD_DATE)})
+    catalog.swap({"dataset": updated.select(*datasets.columns).unionByName(added.select(*datasets.columns))})
+
+
 # ---------------------------------------------------------------- duplicates
 
 
+REFERRING_TABLES = {
+    "dataset_fk": ["canned_analysis", "featured_dataset"],
+    "tool_fk": ["canned_analysis", "featured_tool"],
+}
+"""Key column -> the tables that point at a dimension with it."""
+
+
+def repeated_names(dimension: DataFrame, key: Column | str) -> DataFrame:
+    """``(id, kept_id)`` of every row whose key a row with a lower id has too.  Null equals nothing."""
+    rows = dimension.select("id", F.col(key).alias("key") if isinstance(key, str) else key.alias("key"))
+    kept = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("n"))
+    return rows.join(sized_broadcast(kept.where("n > 1").drop("n")), "key").where("id != kept_id").select("id", "kept_id")
+
+
+def merge_dimension_duplicates(catalog: Catalog) -> None:
+    """Keep one dataset per accession and one tool per name, and move all keys to the rows kept.
+
+    The row with the lowest id stays as it is.  All tables change together, so no key ever
+    points at a removed row.  Keys that pointed at no row before still do.
+    """
+    new: dict[str, DataFrame] = {}
+    for table, key, name in (("dataset", "dataset_fk", "dataset_accession"), ("tool", "tool_fk", lower_name("tool_name"))):
+        removed = materialize(repeated_names(catalog.read(table), name), f"repeated-{table}s")
+        if removed.isEmpty():
+            continue
+        moved = sized_broadcast(removed.withColumnRenamed("id", key))
+        new[table] = catalog.read(table).join(sized_broadcast(removed.select("id")), "id", "left_anti")
+        for referring in REFERRING_TABLES[key]:
+            if referring in new or catalog.exists(referring):
+                rows = new[referring] if referring in new else catalog.read(referring)
+                new[referring] = rows.join(moved, key, "left").withColumn(key, F.coalesce("kept_id", key)).drop("kept_id")
+    if new:
+        catalog.swap(new)
+
+
 def duplicate_analyses(analyses: DataFrame, metadata: DataFrame) -> DataFrame:
     """``(id, kept_id)`` of every analysis that a lower id equals in all columns and in its set of metadata.
 

@@ -406,6 +406,13 @@ def build_featured_and_dev_tables(spark: SparkSession, tables_dir: str) -> DataF
     return build_plan.build_catalog(spark, tables_dir, catalog, tasks=build_plan.FEATURED_TASKS)
 
 
+def bootstrap_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill an empty catalog from the raw inputs alone; return its analyses as loaded."""
+    catalog = Catalog(spark, fresh_dir(spark, "catalog"))
+    build_plan.bootstrap_catalog(spark, tables_dir, catalog)
+    return build_plan.loaded_analyses(catalog)
+
+
 # ---------------------------------------------------------------- upkeep
 
 
@@ -428,6 +435,26 @@ def refresh_dataset_annotations(spark: SparkSession, tables_dir: str) -> DataFra
     return catalog.read("dataset")
 
 
+def sync_api_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring new and changed datasets of the stored API responses into the dataset table."""
+    src = Inputs(spark, tables_dir)
+    catalog = Catalog(spark, fresh_dir(spark, "catalog"))
+    catalog.reload(src.dataset_catalog, "dataset")
+    maintenance.sync_api_datasets(catalog, src.api_pages)
+    return catalog.read("dataset")
+
+
+def merge_duplicate_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge repeated datasets and tools of a catalog in use; return the analyses with their new keys."""
+    src = Inputs(spark, tables_dir)
+    catalog = Catalog(spark, fresh_dir(spark, "catalog"))
+    run_together([lambda: catalog.reload(src.dataset_catalog, "dataset"),
+                  lambda: catalog.reload(dims.conform_tools(src.tool_sheet), "tool"),
+                  lambda: catalog.reload(src.analysis_catalog, "canned_analysis")])
+    maintenance.merge_dimension_duplicates(catalog)
+    return catalog.read("canned_analysis")
+
+
 def merge_duplicate_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove analyses loaded more than once from the published catalog; return what was merged."""
     return maintenance.merge_duplicates(_publish(spark, tables_dir, True, times=1))

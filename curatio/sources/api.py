@@ -25,8 +25,8 @@ def _as_written(value: Column) -> Column:
     return F.translate(unquote_numbers(value), STRING_MARK, "")
 
 
-def flatten_documents(responses: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """One row per element of ``results.documents``, with its 0-based ``position``.
+def flatten_documents(responses: DataFrame, fields: dict[str, str], keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
+    """One row per element of ``results.documents``, with its 0-based ``position`` and the response's columns ``keep``.
 
     ``fields`` maps output column -> document key.  An absent key gives '-', a JSON null
     gives null, a string its exact text and any other value its compact JSON text, numbers as
@@ -35,11 +35,11 @@ def flatten_documents(responses: DataFrame, fields: dict[str, str]) -> DataFrame
     """
     marked = quote_numbers(F.regexp_replace("body", _STRING, f'"{STRING_MARK}$1"'))
     docs = responses.select(
-        "response_id",
+        *keep,
         F.posexplode(F.from_json(marked, BODY_SCHEMA)[f"{STRING_MARK}results"][f"{STRING_MARK}documents"]).alias("position", "doc"),
     ).withColumn("doc", F.when(F.startswith("doc", F.lit("{")), F.from_json("doc", "map<string,string>")))
     cols = [
         F.when(F.map_contains_key("doc", STRING_MARK + key), _as_written(F.col("doc")[STRING_MARK + key])).otherwise(F.lit(ABSENT)).alias(out)
         for out, key in fields.items()
     ]
-    return docs.select("response_id", F.col("position").cast("int").alias("position"), *cols)
+    return docs.select(*keep, F.col("position").cast("int").alias("position"), *cols)
