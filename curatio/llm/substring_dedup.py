@@ -79,5 +79,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, seed:
     keeps all its words.  Other columns only pass along in ``row``.
     """
     marked = with_cuts(docs, repeated_passages(docs, window, seed))
-    cut = F.arrow_udf(cut_words, _CUT)
+    # Called deterministic, it would run a second time for every filter on its counts.
+    cut = F.arrow_udf(cut_words, _CUT).asNondeterministic()
     return marked.select("row", cut("text", "cuts").alias("cut")).select("row", "cut.*")

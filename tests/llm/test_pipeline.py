@@ -25,6 +25,13 @@ def test_repeated_ids(spark):
     assert sorted(map(tuple, docs.collect())) == sorted([(1, a), (2, b), (3, c), (4, f"{passage} {d}"), (5, e), (5, d)])
 
 
+def test_passages_are_cut_once(spark):
+    """The filter on what is left of a text doesn't run the cutting again."""
+    docs = materialize(spark.createDataFrame([(1, "a b", 3)], "doc_id long, text string, n_chars long"), "rows")
+    plan = corpus_pipeline.cut_shared_passages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("kept", [True, False])
 def test_whole_run(spark, monkeypatch, kept):
     """All stages over made-up documents, some with a stand-in for an insult, or over none."""
