@@ -355,7 +355,7 @@ def build_change_set(
 
 
 def stage_change_set(changes: ChangeSet, staged_dir: str, review: bool = True) -> None:
-    """Write the four change tables (Parquet), the quarantine, and TSV review copies."""
+    """Write the four change tables (Parquet), the quarantine, and gzipped TSV review copies."""
     outputs = {name: changes.table(name) for name in CHANGE_TABLES}
     outputs["quarantine"] = changes.quarantine
     outputs["rejected_files"] = changes.rejected_files
@@ -368,7 +368,8 @@ def stage_change_set(changes: ChangeSet, staged_dir: str, review: bool = True) -
     if review:
         spark = changes.analyses.sparkSession
         run_together([
-            (lambda name=name: write_tsv(spark.read.parquet(f"{staged_dir}/{name}"), f"{staged_dir}/review/{name}"))
+            (lambda name=name: write_tsv(spark.read.parquet(f"{staged_dir}/{name}"), f"{staged_dir}/review/{name}",
+                                         compression="gzip"))
             for name in CHANGE_TABLES
         ])
 

@@ -461,7 +461,7 @@ def merge_duplicate_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the published catalog as JSON lines, one document per analysis, and read them back."""
+    """Export the published catalog as gzipped JSON lines, one document per analysis, and read them back."""
     path = fresh_dir(spark, "search-documents")
-    maintenance.search_documents(_publish(spark, tables_dir, True, times=1)).write.json(path)
+    maintenance.search_documents(_publish(spark, tables_dir, True, times=1)).write.json(path, compression="gzip")
     return spark.read.schema(maintenance.SEARCH_DOCUMENT).json(path)

@@ -37,13 +37,14 @@ _COMMON = {
 }
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
+def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False,
+              compression: str = "none") -> None:
     """Write ``df`` as headed TSV part files under the folder ``path``.
 
     ``single_file`` gives one part file, for small review copies meant for people.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**_COMMON).option("lineSep", "\n").csv(path)
+    out.write.mode(mode).options(**_COMMON).option("lineSep", "\n").csv(path, compression=compression)
 
 
 def null_na_values(df: DataFrame, na_values: list[str] = NA_VALUES) -> DataFrame:

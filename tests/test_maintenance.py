@@ -106,7 +106,9 @@ def test_search_documents(spark, published):
         metadata[r["canned_analysis_fk"]].append((terms[r["term_fk"]], r["value"]))
     want = [(r["id"], *tuple(r)[3:], tools.get(r["tool_fk"]), *datasets.get(r["dataset_fk"], (None,) * 3),
              tuple(sorted(metadata[r["id"]], key=lambda m: m[0]))) for r in catalog.read("canned_analysis").collect()]
-    assert_same_rows(queries.export_search_documents(spark, tables), want)
+    documents = queries.export_search_documents(spark, tables)
+    assert_same_rows(documents, want)
+    assert all(f.endswith(".json.gz") for f in documents.inputFiles())
     assert any(metadata.values())
 
 
