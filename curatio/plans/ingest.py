@@ -31,7 +31,7 @@ from curatio.functions.text import (
     strip_non_ascii,
 )
 from curatio.operators.lookup import lowest_id_per_key, sized_broadcast
-from curatio.operators.numbering import assign_ids
+from curatio.operators.numbering import assign_ids, assign_ids_in_place
 from curatio.plans.actions import run_together
 from curatio.plans.dimensions import annotate_geo
 from curatio.sources.catalog import Catalog
@@ -50,6 +50,7 @@ LINEAGE_TABLE = "ingest_lineage"
 """Catalog table linking each published analysis to its upload row and file."""
 
 CHANGE_TABLES = ["new_datasets", "analyses", "metadata", "new_terms"]
+REJECTED_TABLES = ["quarantine", "rejected_files"]
 
 
 class IngestValidationError(ValueError):
@@ -237,9 +238,14 @@ partition to the low GBs whatever the shuffle partition setting."""
 def number_analyses(
     accepted: DataFrame, cat: Catalogued, order: list[str] | None = None, num_partitions: int | None = None
 ) -> DataFrame:
-    """Accepted rows with ``id`` = largest analysis id + rank in ``order`` (``src_ord``)."""
-    return assign_ids(accepted, order or ["src_ord"], offset=scalar(cat.analyses, F.max("id")),
-                      num_partitions=num_partitions)
+    """Accepted rows with ``id`` = largest analysis id + rank in ``order`` (``src_ord``).
+
+    Upload rows are wide; in their usual order they are numbered where they are.
+    """
+    highest = scalar(cat.analyses, F.max("id"))
+    if order is None:
+        return assign_ids_in_place(accepted, "src_ord", offset=highest, num_partitions=num_partitions)
+    return assign_ids(accepted, order, offset=highest, num_partitions=num_partitions)
 
 
 def analysis_rows(numbered: DataFrame, dataset_keys: DataFrame) -> DataFrame:
@@ -354,17 +360,18 @@ def build_change_set(
 # ---------------------------------------------------------------- staging and publishing
 
 
-def stage_change_set(changes: ChangeSet, staged_dir: str, review: bool = True) -> None:
-    """Write the four change tables (Parquet), the quarantine, and gzipped TSV review copies."""
-    outputs = {name: changes.table(name) for name in CHANGE_TABLES}
-    outputs["quarantine"] = changes.quarantine
-    outputs["rejected_files"] = changes.rejected_files
-    if changes.lineage is not None:
-        outputs["lineage"] = changes.lineage
+def stage_tables(changes: ChangeSet, staged_dir: str, names: list[str]) -> None:
+    """Write some tables of a change set as Parquet, side by side."""
     run_together([
-        (lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{staged_dir}/{name}"))
-        for name, df in outputs.items()
+        (lambda name=name: changes.table(name).write.mode("overwrite").parquet(f"{staged_dir}/{name}"))
+        for name in names
     ])
+
+
+def stage_change_set(changes: ChangeSet, staged_dir: str, review: bool = True) -> None:
+    """Write the four change tables (Parquet), the quarantine, and gzipped TSV review copies."""
+    lineage = [] if changes.lineage is None else ["lineage"]
+    stage_tables(changes, staged_dir, [*CHANGE_TABLES, *REJECTED_TABLES, *lineage])
     if review:
         spark = changes.analyses.sparkSession
         run_together([
@@ -402,6 +409,15 @@ def append_staged(catalog: Catalog, staged_dir: str, batch_id: int, written: set
             catalog.journal.add(event="written", batch=batch_id, tables=list(todo))
 
 
+def append_changes(catalog: Catalog, changes: ChangeSet, batch_id: int) -> None:
+    """Write a change set straight into the catalog as a begun batch, for loads that start afresh after a stop."""
+    for step in PUBLISH_STEPS:
+        run_together([
+            (lambda table=table, name=name: catalog.append(changes.table(name), table, batch_id))
+            for table, name in step.items()
+        ])
+
+
 def publish_change_set(
     spark: SparkSession, catalog: Catalog, staged_dir: str, batch_id: int, commit: bool = True
 ) -> bool:

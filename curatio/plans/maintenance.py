@@ -232,23 +232,21 @@ def ingest_changed_files(catalog: Catalog, uploads: DataFrame, geo_search: DataF
     the highest id ever given.  Readers see old and new versions change places in one step; after
     a stop the same call starts afresh.  Returns whether there was anything to do.
     """
-    spark = catalog.spark
     ingest.recover_publishes(catalog)
     changed = materialize(changed_files(catalog, uploads), "changed-files")
     if changed.isEmpty():
         return False
     rows = uploads.join(sized_broadcast(changed.select("source_file")), "source_file", "left_semi")
     changes = ingest.build_change_set(rows, ingest.catalog_state(catalog, geo_search, geo_summary, batch_id))
-    staged = fresh_dir(spark, "changed-files")
-    ingest.stage_change_set(changes, staged, review=False)
+    ingest.stage_tables(changes, fresh_dir(catalog.spark, "changed-files"), ingest.REJECTED_TABLES)
     new, old = [], []
     if catalog.exists(ingest.LINEAGE_TABLE):
-        redone = changed.join(ingest.read_staged(spark, staged, "rejected_files"), "source_file", "left_anti")
+        redone = changed.join(changes.rejected_files, "source_file", "left_anti")
         before = catalog.read(ingest.LINEAGE_TABLE, without_batch=batch_id)
         new, old = rewrite_without(catalog, materialize(
             before.join(sized_broadcast(redone.select("source_file")), "source_file", "left_semi").select("id"), "old-analyses"))
     catalog.begin(batch_id, [*ingest.PUBLISHED_TABLES, FILE_TABLE])
-    ingest.append_staged(catalog, staged, batch_id)
+    ingest.append_changes(catalog, changes, batch_id)
     catalog.append(changed, FILE_TABLE, batch_id)
     catalog.finish([*new, batch_id], old)
     return True

@@ -98,7 +98,9 @@ def start_file_ingest(
 def ingested_rows(catalog: Catalog) -> DataFrame:
     """Every analysis the stream has published, with the upload row it came from."""
     lineage = catalog.read(ingest.LINEAGE_TABLE)
-    analyses = catalog.read("canned_analysis")
+    # Analyses from before the first upload needn't be shuffled.
+    first, last = lineage.agg(F.min("id"), F.max("id")).first()
+    analyses = catalog.read("canned_analysis").where(F.col("id").between(first, last))
     return lineage.join(analyses, "id").select(
         F.col("src_ord").cast("long"),
         F.col("id").cast("long"),

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from curatio.plans import build, ingest, maintenance, queries
 from curatio.sources.catalog import Catalog
 from curatio.sources.tables import Inputs
-from curatio.workspace import fresh_dir
+from curatio.workspace import fresh_dir, materialize
 from tests import brute
 from tests.compare import as_bag, assert_same_rows
 
@@ -151,6 +152,45 @@ def test_duplicates_of_built_rows(spark):
     assert {tuple(r) for r in got.collect()} == {(2, 1), (5, 4)}
 
 
+def test_numbering_leaves_uploads_in_place(spark, data_root):
+    """New analyses are read from the checked uploads themselves, neither shuffled nor written again."""
+    src = Inputs(spark, f"{data_root}/sf0.001")
+    uploads = materialize(src.analysis_uploads.repartition(3), "uploads")
+    numbered = ingest.number_analyses(uploads, queries._catalogued(src))
+    assert set(uploads.inputFiles()) <= set(numbered.inputFiles())
+    assert "rangepartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+    highest = src.analysis_catalog.agg({"id": "max"}).first()[0]
+    assert [r["id"] - highest for r in numbered.orderBy("src_ord").collect()] == [*range(1, uploads.count() + 1)]
+
+
+def test_stopped_changed_files_start_afresh(spark, data_root):
+    """A delivery that stops half-way changes nothing for readers; the same call then does all of it."""
+    src = Inputs(spark, f"{data_root}/sf0.001")
+    names = ["dataset", "term", *maintenance.ANALYSIS_KEYS]
+    # The first delivery lacks the last row of every file.
+    last = src.analysis_uploads.groupBy("source_file").agg({"src_ord": "max"}).select("max(src_ord)")
+    first = src.analysis_uploads.where(~F.col("src_ord").isin([r[0] for r in last.collect()]))
+
+    def deliver(catalog, uploads, batch):
+        assert maintenance.ingest_changed_files(catalog, uploads, src.geo_search, src.geo_summary, batch)
+
+    def state(root):
+        catalog = Catalog(spark, root)
+        return {name: as_bag(catalog.read(name).collect()) for name in names}
+
+    whole, stopped = queries.seed_catalog(spark, src), StoppingCatalog(spark, queries.seed_catalog(spark, src).root)
+    for catalog in (whole, stopped):
+        deliver(catalog, first, 1)
+    before = state(whole.root)
+    deliver(whole, src.analysis_uploads, 2)
+    stopped.stop_at = "canned_analysis_metadata"
+    with pytest.raises(Stopped):
+        deliver(stopped, src.analysis_uploads, 2)
+    assert state(stopped.root) == before
+    deliver(Catalog(spark, stopped.root), src.analysis_uploads, 2)
+    assert state(stopped.root) == state(whole.root) != before
+
+
 def test_stopped_publish_is_finished(spark, data_root):
     tables = f"{data_root}/sf0.001"
     src = Inputs(spark, tables)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curatio.functions.metadata import metadata_pairs
-from curatio.operators.numbering import assign_ids
+from curatio.operators.numbering import assign_ids, assign_ids_in_place
 from curatio.plans import queries, schedules
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -27,6 +27,16 @@ def test_ids_are_contiguous_in_order(spark, keys, parts, offset):
     assert got == [(offset + i + 1, k) for i, k in enumerate(sorted(keys))]
 
 
+@SETTINGS
+@given(keys=st.lists(st.one_of(st.integers(-200, 200), st.integers(-2**63, 2**63 - 1)), max_size=60, unique=True),
+       again=st.booleans(), parts=st.integers(1, 7))
+def test_ids_in_place_are_contiguous_in_order(spark, keys, again, parts):
+    keys = keys + keys[:1] if again else keys
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
+    got = sorted((r["id"], r["k"]) for r in assign_ids_in_place(df, "k", offset=5).collect())
+    assert got == [(i + 6, k) for i, k in enumerate(sorted(keys))]
+
+
 _KEY = st.text(alphabet="aAbBé_ü1 ", min_size=0, max_size=4)
 _VALUE = st.one_of(st.none(), st.booleans(), st.integers(-5, 5), st.text(alphabet="xyé\"%\t", max_size=4),
                    st.lists(st.integers(0, 3), max_size=2))
